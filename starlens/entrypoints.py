@@ -13,8 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.plans import affinity as af
+from starlens.plans import approximate as ap
+from starlens.plans import breakdowns as bd
 from starlens.plans import entity_reports as er
+from starlens.plans import models as md
 from starlens.plans import overview as ov
+from starlens.plans import quality as qa
+from starlens.plans import segments as sg
+from starlens.plans import trends as tr
 from starlens.sources.star import SalesStar, read_star
 
 
@@ -101,3 +108,231 @@ def customer_report(spark: SparkSession, folder: str, as_of: dt.date | str | Non
 def product_report(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
     star = _star(spark, folder)
     return er.product_report(star, _as_of(star, as_of))
+
+
+# Trends over time.
+
+def cumulative_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.cumulative_monthly_sales(_star(spark, folder))
+
+
+def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.order_size_distribution(_star(spark, folder))
+
+
+def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.customer_order_gaps(_star(spark, folder))
+
+
+def new_vs_returning_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.new_vs_returning_sales(_star(spark, folder))
+
+
+def new_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.new_customers_by_month(_star(spark, folder))
+
+
+def first_order_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.first_order_cohorts(_star(spark, folder))
+
+
+def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.monthly_active_customers(_star(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str, late_days: int = 30) -> DataFrame:
+    return tr.late_arrival_report(_star(spark, folder), late_days)
+
+
+def category_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.category_monthly_sales(_star(spark, folder))
+
+
+def country_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.country_monthly_sales(_star(spark, folder))
+
+
+def category_moving_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.category_moving_sales(_star(spark, folder))
+
+
+def yearly_product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.yearly_product_performance(_star(spark, folder))
+
+
+def period_kpi_snapshot(spark: SparkSession, folder: str, from_date: dt.date | str | None = None,
+                        to_date: dt.date | str | None = None) -> DataFrame:
+    """Defaults to the calendar year of the latest sales month, up to its close."""
+    star = _star(spark, folder)
+    close = latest_close(star)
+    to_date = to_date if to_date is not None else close
+    from_date = from_date if from_date is not None else (dt.date(close.year, 1, 1) if close else None)
+    return ov.period_kpi_snapshot(star, from_date, to_date)
+
+
+# Breakdowns by attribute.
+
+def country_category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return bd.country_category_sales(_star(spark, folder))
+
+
+def category_kpi_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return bd.category_kpi_snapshot(_star(spark, folder))
+
+
+def sales_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    return bd.sales_by_gender(_star(spark, folder))
+
+
+def top_products_per_category(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return bd.top_products_per_category(_star(spark, folder), n)
+
+
+def top_customers_per_country(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return bd.top_customers_per_country(_star(spark, folder), n)
+
+
+def inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return bd.inactive_customers(_star(spark, folder))
+
+
+def unsold_products(spark: SparkSession, folder: str) -> DataFrame:
+    return bd.unsold_products(_star(spark, folder))
+
+
+def customer_age_profile(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
+    star = _star(spark, folder)
+    return bd.customer_age_profile(star, _as_of(star, as_of))
+
+
+# Segment summaries.
+
+def customer_segment_summary(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
+    star = _star(spark, folder)
+    return sg.customer_segment_summary(star, _as_of(star, as_of))
+
+
+def product_segment_summary(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
+    star = _star(spark, folder)
+    return sg.product_segment_summary(star, _as_of(star, as_of))
+
+
+def customer_decile_summary(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
+    star = _star(spark, folder)
+    return sg.customer_decile_summary(star, _as_of(star, as_of))
+
+
+def product_decile_summary(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
+    star = _star(spark, folder)
+    return sg.product_decile_summary(star, _as_of(star, as_of))
+
+
+def sales_by_age_group(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
+    star = _star(spark, folder)
+    return sg.sales_by_age_group(star, _as_of(star, as_of))
+
+
+def customer_recency_distribution(spark: SparkSession, folder: str,
+                                  as_of: dt.date | str | None = None) -> DataFrame:
+    star = _star(spark, folder)
+    return sg.customer_recency_distribution(star, _as_of(star, as_of))
+
+
+def customer_segment_by_country(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
+    star = _star(spark, folder)
+    return sg.customer_segment_by_country(star, _as_of(star, as_of))
+
+
+def product_segment_by_category(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
+    star = _star(spark, folder)
+    return sg.product_segment_by_category(star, _as_of(star, as_of))
+
+
+def _year_back(star: SalesStar, from_date, to_date):
+    to_date = to_date if to_date is not None else latest_close(star)
+    if from_date is None and to_date is not None:
+        end = to_date if isinstance(to_date, dt.date) else dt.date.fromisoformat(str(to_date))
+        from_date = dt.date(end.year - 1, end.month, 1)
+        from_date = (dt.date(from_date.year + from_date.month // 12, from_date.month % 12 + 1, 1)
+                     - dt.timedelta(days=1))
+    return from_date, to_date
+
+
+def customer_segment_migration(spark: SparkSession, folder: str, from_date: dt.date | str | None = None,
+                               to_date: dt.date | str | None = None) -> DataFrame:
+    """Defaults: from the month end a year before the latest close, to that close."""
+    star = _star(spark, folder)
+    return sg.customer_segment_migration(star, *_year_back(star, from_date, to_date))
+
+
+def product_segment_migration(spark: SparkSession, folder: str, from_date: dt.date | str | None = None,
+                              to_date: dt.date | str | None = None) -> DataFrame:
+    """Defaults: from the month end a year before the latest close, to that close."""
+    star = _star(spark, folder)
+    return sg.product_segment_migration(star, *_year_back(star, from_date, to_date))
+
+
+def monthly_segment_snapshots(spark: SparkSession, folder: str, first_month: str = "2019-01-01",
+                              last_month: str = "2025-12-01") -> DataFrame:
+    return sg.monthly_segment_snapshots(_star(spark, folder), first_month, last_month)
+
+
+# Data quality.
+
+def star_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.star_integrity_checks(_star(spark, folder))
+
+
+def orphan_sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.orphan_sales_quarantine(_star(spark, folder))
+
+
+def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.duplicate_dimension_keys(_star(spark, folder))
+
+
+def repeated_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.repeated_fact_lines(_star(spark, folder))
+
+
+def line_amount_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.line_amount_mismatches(_star(spark, folder))
+
+
+# Estimates, baskets and models.
+
+def approx_order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.approx_order_value_percentiles(_star(spark, folder))
+
+
+def approx_product_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.approx_product_customer_reach(_star(spark, folder))
+
+
+def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.approx_monthly_active_customers(_star(spark, folder))
+
+
+def approx_kpi_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.approx_kpi_distinct_counts(_star(spark, folder))
+
+
+def approx_customer_sales_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.approx_customer_sales_deciles(_star(spark, folder))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
+    return ap.approx_heavy_hitter_products(_star(spark, folder), min_share)
+
+
+def product_pair_affinity(spark: SparkSession, folder: str, min_orders: int = 5) -> DataFrame:
+    return af.product_pair_affinity(_star(spark, folder), min_orders)
+
+
+def customer_value_clusters(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
+    star = _star(spark, folder)
+    return md.customer_value_clusters(star, _as_of(star, as_of))
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str, horizon: int = 6) -> DataFrame:
+    return md.monthly_sales_forecast(_star(spark, folder), horizon)

@@ -19,7 +19,7 @@ from starlens.functions.calendar import age_in_years, as_date, month_boundaries
 from starlens.functions.labels import age_band, customer_segment, full_name, product_segment
 from starlens.functions.money import MONEY, per_unit_money, ratio_money
 from starlens.operators.ranking import add_ntile
-from starlens.sources.star import SalesStar, dated_lines, with_customers, with_products
+from starlens.sources.star import SalesStar, dated_lines
 
 CUSTOMER_GROUP = ["customer_key", "customer_number", "customer_name", "age"]
 PRODUCT_GROUP = ["product_key", "product_name", "category", "subcategory", "cost"]
@@ -42,32 +42,55 @@ def _tile_order(groups: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_last("total_sales")] + [F.asc_nulls_first(g) for g in groups]
 
 
+def matched_key(lines: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Lines with ``_group_key``: their key when some dimension row has it, else NULL.
+
+    Only the distinct dimension keys take part in this join, so the line-level shuffle
+    carries one bigint instead of the dimension's text columns.
+    """
+    keys = dim.select(F.col(key).alias("_group_key")).where(F.col("_group_key").isNotNull()).distinct()
+    return lines.join(keys, lines[key] == keys["_group_key"], "left")
+
+
+def attach_groups(per_key: DataFrame, groups: DataFrame, key: str, sums: Sequence[str]) -> DataFrame:
+    """Join per-key measures to the dimension's groups (one row per distinct group).
+
+    ``groups`` carries ``_copies``, the number of dimension rows in the group: a line
+    matched to each of those rows counts once per row, so sums are multiplied by it,
+    while distinct counts, dates and means stay as they are. The NULL key (unmatched
+    lines) finds no group and keeps NULL attributes.
+    """
+    joined = per_key.join(groups, per_key["_group_key"] == groups[key], "left").drop(key)
+    copies = F.coalesce(F.col("_copies"), F.lit(1)).cast("decimal(20,0)")
+    scaled = {c: (F.col(c) * copies).cast(MONEY) for c in sums}
+    return joined.withColumns(scaled).withColumnRenamed("_group_key", key).drop("_copies")
+
+
 def customer_report_from_lines(lines: DataFrame, customers: DataFrame, as_of: dt.date | str | None,
                                extra_groups: Sequence[str] = (), deciles: int = 10) -> DataFrame:
     """Customer report over given dated, rounded lines; ``extra_groups`` widen the groups."""
     on = as_date(as_of)
     extra = list(extra_groups)
-    joined = with_customers(lines, customers,
-                            ["customer_number", "first_name", "last_name", "birthdate", *extra])
-    per_line = joined.select(
-        F.col("dim_customer_key").alias("customer_key"),
-        "customer_number",
-        full_name("first_name", "last_name").alias("customer_name"),
-        age_in_years("birthdate", on).alias("age"),
-        *extra,
-        "order_date", "order_number", "sales_amount", "quantity",
-        F.col("product_key").alias("line_product_key"),
-    )
-    groups = CUSTOMER_GROUP + extra
-    totals = per_line.groupBy(*groups).agg(
+    per_key = matched_key(lines, customers, "customer_key").groupBy("_group_key").agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_number").alias("total_orders"),
-        F.sum("sales_amount").cast(MONEY).alias("total_sales"),
-        F.sum("quantity").cast(MONEY).alias("total_quantity"),
-        F.count_distinct("line_product_key").alias("total_products"),
+        F.sum("sales_amount").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        F.count_distinct("product_key").alias("total_products"),
     )
-    tiled = add_ntile(totals, _tile_order(groups), deciles, "sales_decile")
+    groups = customers.select(
+        "customer_key", "customer_number",
+        full_name("first_name", "last_name").alias("customer_name"),
+        age_in_years("birthdate", on).alias("age"), *extra,
+    ).groupBy("customer_key", "customer_number", "customer_name", "age", *extra).agg(
+        F.count(F.lit(1)).alias("_copies"))
+    totals = attach_groups(per_key, groups, "customer_key", ["total_sales", "total_quantity"])
+    # Unmatched lines have no name parts, which read as empty text around the space.
+    totals = totals.withColumn(
+        "customer_name", F.when(F.col("customer_key").isNull(), F.lit(" ")).otherwise(F.col("customer_name")))
+    groups_cols = CUSTOMER_GROUP + extra
+    tiled = add_ntile(totals, _tile_order(groups_cols), deciles, "sales_decile")
     active = (month_boundaries("first_order_date", "last_order_date") + 1).cast("bigint")
     out = tiled.withColumns({
         "age_group": age_band("age"),
@@ -94,23 +117,20 @@ def product_report_from_lines(lines: DataFrame, products: DataFrame, as_of: dt.d
                               deciles: int = 10) -> DataFrame:
     """Product report over given dated, rounded lines."""
     on = as_date(as_of)
-    joined = with_products(lines, products, ["product_name", "category", "subcategory", "cost"])
-    per_line = joined.select(
-        F.col("dim_product_key").alias("product_key"),
-        "product_name", "category", "subcategory", F.col("cost").cast(MONEY).alias("cost"),
-        "order_date", "order_number", "sales_amount", "quantity",
-        F.col("customer_key").alias("line_customer_key"),
-        per_unit_money("sales_amount", "quantity").alias("unit_price"),
-    )
-    totals = per_line.groupBy(*PRODUCT_GROUP).agg(
+    unit_price = per_unit_money("sales_amount", "quantity")
+    per_key = matched_key(lines, products, "product_key").groupBy("_group_key").agg(
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
         F.count_distinct("order_number").alias("total_orders"),
-        F.sum("sales_amount").cast(MONEY).alias("total_sales"),
-        F.sum("quantity").cast(MONEY).alias("total_quantity"),
-        F.count_distinct("line_customer_key").alias("total_customers"),
-        F.avg("unit_price").cast(MONEY).alias("avg_selling_price"),
+        F.sum("sales_amount").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        F.count_distinct("customer_key").alias("total_customers"),
+        F.avg(unit_price).cast(MONEY).alias("avg_selling_price"),
     )
+    groups = products.select(
+        "product_key", "product_name", "category", "subcategory", F.col("cost").cast(MONEY).alias("cost"),
+    ).groupBy(*PRODUCT_GROUP).agg(F.count(F.lit(1)).alias("_copies"))
+    totals = attach_groups(per_key, groups, "product_key", ["total_sales", "total_quantity"])
     tiled = add_ntile(totals, _tile_order(PRODUCT_GROUP), deciles, "revenue_decile")
     active = (month_boundaries("first_sale_date", "last_sale_date") + 1).cast("bigint")
     out = tiled.withColumns({
