@@ -12,9 +12,21 @@ from __future__ import annotations
 from importlib import resources
 
 
+def _text(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
 def reference_sql(name: str, **params: object) -> str:
-    """The reference SQL text for report ``name`` with its parameters filled in."""
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The reference SQL text for report ``name`` with its parameters filled in.
+
+    Summaries over the customer or product report embed that report's SQL (without
+    its final ordering) through the ``{customer_report}`` / ``{product_report}`` slots.
+    """
+    text = _text(name)
+    for base in ("customer_report", "product_report"):
+        if "{" + base + "}" in text:
+            inner = reference_sql(base, **params)
+            params = {**params, base: inner[: inner.rindex("ORDER BY")]}
     return text.format(**params) if params else text
 
 
