@@ -9,6 +9,8 @@ over a given state of the data is reproducible.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +18,17 @@ from pyspark.sql import functions as F
 from starlens.plans import affinity as af
 from starlens.plans import approximate as ap
 from starlens.plans import breakdowns as bd
+from starlens.plans import catalog as ct
 from starlens.plans import entity_reports as er
+from starlens.plans import jobs as jb
 from starlens.plans import models as md
 from starlens.plans import overview as ov
 from starlens.plans import quality as qa
 from starlens.plans import segments as sg
 from starlens.plans import trends as tr
+from starlens.sources.checkpoints import work_folder
 from starlens.sources.star import SalesStar, read_star
+from starlens.sources.tables import replace_table, write_partitions
 
 
 def latest_close(star: SalesStar) -> dt.date | None:
@@ -336,3 +342,85 @@ def customer_value_clusters(spark: SparkSession, folder: str, as_of: dt.date | s
 
 def monthly_sales_forecast(spark: SparkSession, folder: str, horizon: int = 6) -> DataFrame:
     return md.monthly_sales_forecast(_star(spark, folder), horizon)
+
+
+# Publishing jobs. Outputs go to a folder per job and input folder under the session's
+# work folder (see ``starlens.sources.checkpoints.work_folder``).
+
+def _out(spark: SparkSession, folder: str, job: str) -> str:
+    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return work_folder(spark, job, tag)
+
+
+def star_schema_load(spark: SparkSession, folder: str) -> DataFrame:
+    out = _out(spark, folder, "star_schema_load")
+    return jb.star_schema_load(_star(spark, folder), f"{out}/sales_lines", f"{out}/load_summary")
+
+
+def overview_analysis_job(spark: SparkSession, folder: str, as_of: dt.date | str | None = None,
+                          n: int = 10) -> DataFrame:
+    star = _star(spark, folder)
+    return jb.overview_analysis_job(star, _out(spark, folder, "overview"), _as_of(star, as_of), n)
+
+
+def customer_report_job(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
+    star = _star(spark, folder)
+    return jb.customer_report_job(star, _out(spark, folder, "customer_report"), _as_of(star, as_of))
+
+
+def product_report_job(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
+    star = _star(spark, folder)
+    return jb.product_report_job(star, _out(spark, folder, "product_report"), _as_of(star, as_of))
+
+
+def report_snapshot_refresh(spark: SparkSession, folder: str, as_of: dt.date | str | None = None,
+                            n: int = 10) -> DataFrame:
+    star = _star(spark, folder)
+    return jb.report_snapshot_refresh(star, _out(spark, folder, "snapshots"), _as_of(star, as_of), n)
+
+
+def report_csv_export(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
+    star = _star(spark, folder)
+    return jb.report_csv_export(star, _out(spark, folder, "customer_report_csv"), _as_of(star, as_of))
+
+
+def incremental_sales_load(spark: SparkSession, folder: str, untils: list | None = None) -> DataFrame:
+    """Runs the load once per ``until`` in order; by default at each year start up to
+    the latest load time, then at the latest load time."""
+    star = _star(spark, folder)
+    if untils is None:
+        bounds = star.sales.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
+        untils = [] if bounds["hi"] is None else [
+            dt.datetime(y, 1, 1) for y in range(bounds["lo"].year + 1, bounds["hi"].year + 1)] + [bounds["hi"]]
+    table = _out(spark, folder, "incremental_sales")
+    result = None
+    for until in untils:
+        result = jb.incremental_sales_load(star, table, until)
+    return result if result is not None else jb.incremental_sales_load(star, table, dt.datetime(1900, 1, 1))
+
+
+def product_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return ct.product_catalog_upsert(spark, _out(spark, folder, "product_catalog"), [star.products])
+
+
+def sales_wide_table(spark: SparkSession, folder: str) -> DataFrame:
+    wide = bd.sales_wide_table(_star(spark, folder))
+    return replace_table(wide, _out(spark, folder, "sales_wide"))
+
+
+def orphan_sales_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    rows = qa.orphan_sales_quarantine(_star(spark, folder))
+    return replace_table(rows, _out(spark, folder, "orphan_sales"))
+
+
+def monthly_segment_snapshots_job(spark: SparkSession, folder: str, first_month: str = "2019-01-01",
+                                  last_month: str = "2025-12-01") -> DataFrame:
+    """Write each month's segment rows as its own partition; a rerun replaces those months."""
+    rows = sg.monthly_segment_snapshots(_star(spark, folder), first_month, last_month)
+    path = _out(spark, folder, "monthly_segments")
+    write_partitions(rows, path, "month_end")
+    written = spark.read.parquet(path).where(
+        F.col("month_end").between(F.last_day(F.lit(first_month).cast("date")),
+                                   F.last_day(F.lit(last_month).cast("date"))))
+    return written.select("month_end", "customer_segment", "customers", "total_sales")

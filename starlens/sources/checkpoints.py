@@ -31,3 +31,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def work_folder(spark: SparkSession, *parts: str) -> str:
+    """A folder for job outputs and state: ``starlens.work.dir`` if set, else a
+    ``starlens`` folder inside the shared checkpoint folder."""
+    base = spark.conf.get("starlens.work.dir", None) or f"{ensure_checkpoint_dir(spark).rstrip('/')}/starlens"
+    return "/".join([base.rstrip("/"), *parts])
