@@ -67,41 +67,57 @@ def attach_groups(per_key: DataFrame, groups: DataFrame, key: str, sums: Sequenc
 
 
 def customer_report_from_lines(lines: DataFrame, customers: DataFrame, as_of: dt.date | str | None,
-                               extra_groups: Sequence[str] = (), deciles: int = 10) -> DataFrame:
-    """Customer report over given dated, rounded lines; ``extra_groups`` widen the groups."""
+                               extra_groups: Sequence[str] = (), deciles: int = 10,
+                               lean: bool = False, tiles: bool = True) -> DataFrame:
+    """Customer report over given dated, rounded lines; ``extra_groups`` widen the groups.
+
+    ``lean`` keeps only what segments need (dates and sales, no distinct counts or
+    averages); ``tiles=False`` skips the decile ranking and the segment. Summaries that
+    need less than the whole report ask for less, since the ranking materializes its
+    input and Catalyst cannot prune columns across that boundary.
+    """
     on = as_date(as_of)
     extra = list(extra_groups)
-    per_key = matched_key(lines, customers, "customer_key").groupBy("_group_key").agg(
+    measures = [
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("product_key").alias("total_products"),
-    )
+    ]
+    if not lean:
+        measures += [
+            F.count_distinct("order_number").alias("total_orders"),
+            F.sum("quantity").alias("total_quantity"),
+            F.count_distinct("product_key").alias("total_products"),
+        ]
+    per_key = matched_key(lines, customers, "customer_key").groupBy("_group_key").agg(*measures)
     groups = customers.select(
         "customer_key", "customer_number",
         full_name("first_name", "last_name").alias("customer_name"),
         age_in_years("birthdate", on).alias("age"), *extra,
     ).groupBy("customer_key", "customer_number", "customer_name", "age", *extra).agg(
         F.count(F.lit(1)).alias("_copies"))
-    totals = attach_groups(per_key, groups, "customer_key", ["total_sales", "total_quantity"])
+    totals = attach_groups(per_key, groups, "customer_key", ["total_sales"] + ([] if lean else ["total_quantity"]))
     # Unmatched lines have no name parts, which read as empty text around the space.
     totals = totals.withColumn(
         "customer_name", F.when(F.col("customer_key").isNull(), F.lit(" ")).otherwise(F.col("customer_name")))
     groups_cols = CUSTOMER_GROUP + extra
-    tiled = add_ntile(totals, _tile_order(groups_cols), deciles, "sales_decile")
+    if tiles:
+        totals = add_ntile(totals, _tile_order(groups_cols), deciles, "sales_decile")
     active = (month_boundaries("first_order_date", "last_order_date") + 1).cast("bigint")
-    out = tiled.withColumns({
+    out = totals.withColumns({
         "age_group": age_band("age"),
         "active_months": active,
         "recency_in_months": month_boundaries("last_order_date", on),
-    }).withColumns({
-        "customer_segment": customer_segment("active_months", "sales_decile"),
-        "avg_order_value": ratio_money("total_sales", "total_orders"),
-        "avg_monthly_spend": ratio_money("total_sales", "active_months"),
     })
-    return out.select(*CUSTOMER_REPORT_COLUMNS[:4], *extra, *CUSTOMER_REPORT_COLUMNS[4:])
+    if tiles:
+        out = out.withColumn("customer_segment", customer_segment("active_months", "sales_decile"))
+    if not lean:
+        out = out.withColumns({
+            "avg_order_value": ratio_money("total_sales", "total_orders"),
+            "avg_monthly_spend": ratio_money("total_sales", "active_months"),
+        })
+    cols = [c for c in CUSTOMER_REPORT_COLUMNS if c in out.columns]
+    return out.select(*cols[:4], *extra, *cols[4:])
 
 
 def customer_report(star: SalesStar, as_of: dt.date | str | None = None, deciles: int = 10) -> DataFrame:
@@ -114,34 +130,39 @@ def customer_report(star: SalesStar, as_of: dt.date | str | None = None, deciles
 
 
 def product_report_from_lines(lines: DataFrame, products: DataFrame, as_of: dt.date | str | None,
-                              deciles: int = 10) -> DataFrame:
-    """Product report over given dated, rounded lines."""
+                              deciles: int = 10, lean: bool = False) -> DataFrame:
+    """Product report over given dated, rounded lines (``lean`` as for customers)."""
     on = as_date(as_of)
     unit_price = per_unit_money("sales_amount", "quantity")
-    per_key = matched_key(lines, products, "product_key").groupBy("_group_key").agg(
+    measures = [
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
-        F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("customer_key").alias("total_customers"),
-        F.avg(unit_price).cast(MONEY).alias("avg_selling_price"),
-    )
+    ]
+    if not lean:
+        measures += [
+            F.count_distinct("order_number").alias("total_orders"),
+            F.sum("quantity").alias("total_quantity"),
+            F.count_distinct("customer_key").alias("total_customers"),
+            F.avg(unit_price).cast(MONEY).alias("avg_selling_price"),
+        ]
+    per_key = matched_key(lines, products, "product_key").groupBy("_group_key").agg(*measures)
     groups = products.select(
         "product_key", "product_name", "category", "subcategory", F.col("cost").cast(MONEY).alias("cost"),
     ).groupBy(*PRODUCT_GROUP).agg(F.count(F.lit(1)).alias("_copies"))
-    totals = attach_groups(per_key, groups, "product_key", ["total_sales", "total_quantity"])
+    totals = attach_groups(per_key, groups, "product_key", ["total_sales"] + ([] if lean else ["total_quantity"]))
     tiled = add_ntile(totals, _tile_order(PRODUCT_GROUP), deciles, "revenue_decile")
     active = (month_boundaries("first_sale_date", "last_sale_date") + 1).cast("bigint")
     out = tiled.withColumns({
         "active_months": active,
         "recency_in_months": month_boundaries("last_sale_date", on),
-    }).withColumns({
-        "product_segment": product_segment("active_months", "revenue_decile"),
-        "avg_order_revenue": ratio_money("total_sales", "total_orders"),
-        "avg_monthly_revenue": ratio_money("total_sales", "active_months"),
-    })
-    return out.select(*PRODUCT_REPORT_COLUMNS)
+    }).withColumn("product_segment", product_segment("active_months", "revenue_decile"))
+    if not lean:
+        out = out.withColumns({
+            "avg_order_revenue": ratio_money("total_sales", "total_orders"),
+            "avg_monthly_revenue": ratio_money("total_sales", "active_months"),
+        })
+    return out.select(*[c for c in PRODUCT_REPORT_COLUMNS if c in out.columns])
 
 
 def product_report(star: SalesStar, as_of: dt.date | str | None = None, deciles: int = 10) -> DataFrame:

@@ -36,12 +36,15 @@ def _with_share(summary: DataFrame, out: str, groups: Sequence[str] = ()) -> Dat
     return summary.withColumn(out, percent_of("total_sales", F.sum("total_sales").over(Window.partitionBy(*groups))))
 
 
-def _customer_rows(star: SalesStar, as_of, extra: Sequence[str] = ()) -> DataFrame:
-    return customer_report_from_lines(dated_lines(star), star.customers, as_of, extra_groups=extra)
+def _customer_rows(star: SalesStar, as_of, extra: Sequence[str] = (), lean: bool = True,
+                   tiles: bool = True) -> DataFrame:
+    """Customer report rows with only the measures a summary needs."""
+    return customer_report_from_lines(dated_lines(star), star.customers, as_of, extra_groups=extra,
+                                      lean=lean, tiles=tiles)
 
 
 def _product_rows(star: SalesStar, as_of) -> DataFrame:
-    return product_report_from_lines(dated_lines(star), star.products, as_of)
+    return product_report_from_lines(dated_lines(star), star.products, as_of, lean=True)
 
 
 def customer_segment_summary(star: SalesStar, as_of: dt.date | str | None = None) -> DataFrame:
@@ -79,7 +82,7 @@ def product_decile_summary(star: SalesStar, as_of: dt.date | str | None = None)
 
 def sales_by_age_group(star: SalesStar, as_of: dt.date | str | None = None) -> DataFrame:
     """Buying customers, sales and orders per age band (Unknown for no age)."""
-    return _customer_rows(star, as_of).groupBy("age_group").agg(
+    return _customer_rows(star, as_of, lean=False, tiles=False).groupBy("age_group").agg(
         F.count(F.lit(1)).alias("customers"),
         _sum_money("total_sales").alias("total_sales"),
         F.sum("total_orders").cast("bigint").alias("total_orders"),
@@ -88,7 +91,7 @@ def sales_by_age_group(star: SalesStar, as_of: dt.date | str | None = None) -> D
 
 def customer_recency_distribution(star: SalesStar, as_of: dt.date | str | None = None) -> DataFrame:
     """Buying customers and their sales by months since their last order."""
-    return _customer_rows(star, as_of).groupBy("recency_in_months").agg(
+    return _customer_rows(star, as_of, tiles=False).groupBy("recency_in_months").agg(
         F.count(F.lit(1)).alias("customers"), _sum_money("total_sales").alias("total_sales"),
     ).orderBy("recency_in_months")
 
@@ -127,16 +130,16 @@ def customer_segment_migration(star: SalesStar, from_date: dt.date | str, to_dat
 
     Customers with no line up to ``from_date`` have a NULL starting segment.
     """
-    before = customer_report_from_lines(_lines_upto(star, from_date), star.customers, from_date)
-    after = customer_report_from_lines(_lines_upto(star, to_date), star.customers, to_date)
+    before = customer_report_from_lines(_lines_upto(star, from_date), star.customers, from_date, lean=True)
+    after = customer_report_from_lines(_lines_upto(star, to_date), star.customers, to_date, lean=True)
     return _migration(before, after, ["customer_key", "customer_number", "customer_name"],
                       "customer_segment", "customers")
 
 
 def product_segment_migration(star: SalesStar, from_date: dt.date | str, to_date: dt.date | str) -> DataFrame:
     """How products moved between segments, each date's report using sales up to that date."""
-    before = product_report_from_lines(_lines_upto(star, from_date), star.products, from_date)
-    after = product_report_from_lines(_lines_upto(star, to_date), star.products, to_date)
+    before = product_report_from_lines(_lines_upto(star, from_date), star.products, from_date, lean=True)
+    after = product_report_from_lines(_lines_upto(star, to_date), star.products, to_date, lean=True)
     return _migration(before, after, ["product_key", "product_name", "category", "subcategory", "cost"],
                       "product_segment", "products")
 
