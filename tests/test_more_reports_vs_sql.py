@@ -62,3 +62,17 @@ def test_matches_reference_sql(spark, request, which, name):
     build, params, ordered = CASES[name]
     df = build(read_star(spark, folder))
     assert_same(df, duck(folder), reference_sql(name, **params), ordered=ordered)
+
+
+def test_segment_by_country_matches_reference_sql(spark, odd_dir):
+    df = sg.customer_segment_by_country(read_star(spark, odd_dir), AS_OF)
+    assert_same(df, duck(odd_dir), reference_sql("customer_segment_by_country", as_of=AS_OF))
+
+
+@pytest.mark.parametrize("kind", ["customer_report", "product_report"])
+def test_migration_matches_reference_sql(spark, odd_dir, kind):
+    from starlens.plans.sql import migration_sql
+    star = read_star(spark, odd_dir)
+    build = sg.customer_segment_migration if kind == "customer_report" else sg.product_segment_migration
+    df = build(star, "2024-06-30", "2025-06-30")
+    assert_same(df, duck(odd_dir), migration_sql(kind, "2024-06-30", "2025-06-30"))
