@@ -79,8 +79,8 @@ def approx_heavy_hitter_products(star: SalesStar, min_share: float = 0.01) -> Da
     """
     counts = star.sales.where(F.col("product_key").isNotNull()).groupBy("product_key") \
         .agg(F.count(F.lit(1)).alias("lines"))
-    total = counts.agg(F.sum("lines").alias("_n"))
-    return counts.crossJoin(F.broadcast(total)).where(F.col("lines") >= F.lit(min_share) * F.col("_n")).select(
+    total = counts.agg(F.sum("lines")).scalar()
+    return counts.where(F.col("lines") >= F.lit(min_share) * total).select(
         "product_key", F.col("lines").cast("double").alias("est_lines"),
-        (F.col("lines") / F.col("_n")).alias("est_share"),
+        (F.col("lines") / total).alias("est_share"),
     ).orderBy(F.desc("est_lines"), "product_key")

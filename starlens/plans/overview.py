@@ -111,9 +111,9 @@ def sales_per_product(star: SalesStar, *measures: str) -> DataFrame:
     return lines.groupBy("product_key").agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def _dated_total(per_product: DataFrame) -> DataFrame:
-    """One row: the sum of all dated sales before any dimension match."""
-    return per_product.agg(F.sum("sales_amount").cast(MONEY).alias("_grand_total"))
+def _dated_total(per_product: DataFrame) -> Column:
+    """The sum of all dated sales before any dimension match, as a scalar subquery."""
+    return per_product.agg(F.sum("sales_amount").cast(MONEY)).scalar()
 
 
 def category_contribution(star: SalesStar) -> DataFrame:
@@ -129,9 +129,8 @@ def category_contribution(star: SalesStar) -> DataFrame:
         .agg(_sum_money("sales_amount").alias("total_sales"))
     )
     return (
-        by_category.crossJoin(F.broadcast(_dated_total(per_product)))
-        .select("category", "total_sales",
-                percent_of("total_sales", "_grand_total").alias("pct_of_total_sales"))
+        by_category.select("category", "total_sales",
+                           percent_of("total_sales", _dated_total(per_product)).alias("pct_of_total_sales"))
         .orderBy(_desc("total_sales"), *_asc("category"))
     )
 
@@ -156,9 +155,8 @@ def subcategory_contribution(star: SalesStar) -> DataFrame:
         .agg(_sum_money("sales_amount").alias("total_sales"))
     )
     return (
-        by_pair.crossJoin(F.broadcast(_dated_total(per_product)))
-        .select("category", "subcategory", "total_sales",
-                percent_of("total_sales", "_grand_total").alias("pct_of_total_sales"))
+        by_pair.select("category", "subcategory", "total_sales",
+                       percent_of("total_sales", _dated_total(per_product)).alias("pct_of_total_sales"))
         .orderBy(_desc("total_sales"), *_asc("category", "subcategory"))
     )
 

@@ -45,7 +45,7 @@ def flag_orphans(sales: DataFrame, star: SalesStar) -> DataFrame:
 
 
 def _extra_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows beyond the first per key: count minus one, summed (keys NULL-safe as groups)."""
+    """One-row frame: rows beyond the first per key, summed (NULL keys form a group)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("n"))
 
@@ -62,10 +62,11 @@ def star_integrity_checks(star: SalesStar) -> DataFrame:
         F.count(F.when(F.col("quantity") == 0, 1)).alias("zero_quantity_lines"),
         F.count(F.when(F.col("sales_amount").isNull(), 1)).alias("null_sales_amount_lines"),
     )
-    repeats = _extra_rows(star.sales, star.sales.columns).select(F.col("n").alias("repeated_fact_lines"))
-    prod_keys = _extra_rows(star.products, ["product_key"]).select(F.col("n").alias("repeated_product_keys"))
-    cust_keys = _extra_rows(star.customers, ["customer_key"]).select(F.col("n").alias("repeated_customer_keys"))
-    wide = fact.crossJoin(repeats).crossJoin(prod_keys).crossJoin(cust_keys)
+    wide = fact.withColumns({
+        "repeated_fact_lines": _extra_rows(star.sales, star.sales.columns).scalar(),
+        "repeated_product_keys": _extra_rows(star.products, ["product_key"]).scalar(),
+        "repeated_customer_keys": _extra_rows(star.customers, ["customer_key"]).scalar(),
+    })
     return wide.unpivot([], [F.col(c).cast("bigint").alias(c) for c in INTEGRITY_CHECKS],
                         "check_name", "failing_rows").orderBy("check_name")
 

@@ -89,6 +89,29 @@ def test_pair_affinity_matches_brute_force(spark, odd_dir):
         assert abs(r.lift - (want[(a, b)] / n) / ((per[a] / n) * (per[b] / n))) < 1e-9
 
 
+def test_basket_pairs_split_large_orders_exactly(spark):
+    # One large order beside small ones, an order with a single product and a
+    # repeated key; block=2 splits the large order into five blocks.
+    rows = [("big", k) for k in range(1, 10)] + [("small", 3), ("small", 7), ("one", 5), ("Big", 2), ("Big", 9)]
+    baskets = spark.createDataFrame(rows, "order_number string, product_key bigint")
+    got = Counter((r.order_number, r.product_a, r.product_b)
+                  for r in af.basket_pairs(baskets, block=2).collect())
+    want = Counter()
+    by_order = {}
+    for o, k in rows:
+        by_order.setdefault(o, set()).add(k)
+    for o, items in by_order.items():
+        want.update((o, a, b) for a, b in itertools.combinations(sorted(items), 2))
+    assert got == want
+
+
+def test_pair_affinity_is_the_same_for_any_block_size(spark, odd_dir):
+    star = read_star(spark, odd_dir)
+    small = {tuple(r) for r in af.product_pair_affinity(star, 2, block=2).collect()}
+    default = {tuple(r) for r in af.product_pair_affinity(star, 2).collect()}
+    assert small == default and default
+
+
 def test_clusters_cover_every_buying_customer(spark, sample_dir):
     star = read_star(spark, sample_dir)
     got = md.customer_value_clusters(star, dt.date(2025, 12, 31), k=4)
