@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.sources.tables import read_table, write_partitions
@@ -38,10 +38,19 @@ def version_before(spark: SparkSession, path: str, version: int) -> DataFrame |
     return table.where(F.col(VERSION) == prior).drop(VERSION)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], winner_order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first row under ``winner_order`` (a key's rows are few)."""
-    w = Window.partitionBy(*keys).orderBy(*winner_order)
-    return rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+def first_per_key(rows: DataFrame, keys: Sequence[str], sort_key: Sequence[Column]) -> DataFrame:
+    """One row per key: the row whose ``sort_key`` is smallest, ascending with NULLs first.
+
+    The winner is a ``min`` over a struct of the sort key and the row, which Spark
+    aggregates partially in every task, so a key holding most of the rows is cut to one
+    row per task before the shuffle. The sort key should end with columns that make it
+    unique per key, so the winner does not depend on input order.
+    """
+    fields = [c for c in rows.columns if c not in keys]
+    ranked = F.struct(*[k.alias(f"_sort{i}") for i, k in enumerate(sort_key)],
+                      *[F.col(c) for c in fields])
+    return rows.groupBy(*keys).agg(F.min(ranked).alias("_winner")).select(
+        *keys, *[F.col("_winner")[c].alias(c) for c in fields]).select(*rows.columns)
 
 
 def merge_version(spark: SparkSession, path: str, version: int, batch: DataFrame,

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starlens.operators.merge import first_per_key
 from starlens.operators.ranking import add_ntile, rank_globally, top_n_per_group
 
 
@@ -63,3 +64,12 @@ def test_top_n_per_group_matches_brute_force(spark):
         members = sorted([r for r in rows if r[2] == g], key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
         want |= {(r[0], i + 1) for i, r in enumerate(members[:4])}
     assert {(r.k, r.r) for r in got.collect()} == want
+
+
+def test_first_per_key_on_a_hot_key_spread_over_tasks(spark):
+    # Key 1 holds most rows, split over many partitions; ties on score are broken by
+    # the name, and NULL scores sort first.
+    rows = [(1, i % 7, f"n{i:03d}") for i in range(300)] + [(1, None, "zz"), (2, 5, "b"), (2, 5, "a"), (3, None, "c")]
+    df = spark.createDataFrame(rows, "k int, score int, name string").repartition(9)
+    got = {r.k: (r.score, r.name) for r in first_per_key(df, ["k"], [F.col("score"), F.col("name")]).collect()}
+    assert got == {1: (None, "zz"), 2: (5, "a"), 3: (None, "c")}
