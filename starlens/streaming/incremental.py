@@ -6,7 +6,7 @@ Spark's checkpoint replays an unfinished batch with the same id and the same inp
 files, and the version it writes is computed from the versions before it, so a replay
 rewrites that version instead of counting its lines twice.
 
-Exact distinct counts (orders per group) keep a second versioned table of the
+Exact distinct counts (orders per group) keep a second, append-only table of the
 (group, value) pairs already seen; a batch adds only pairs not seen before.
 """
 
@@ -17,8 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.operators.merge import version_before
-from starlens.sources.tables import write_partitions
+from starlens.operators.merge import VERSION, version_before
+from starlens.sources.tables import read_table, write_partitions
 
 MERGERS: dict[str, Callable[[str], Column]] = {
     "sum": lambda c: F.sum(c),
@@ -40,22 +40,28 @@ def merge_partials(prior: DataFrame | None, partial: DataFrame, keys: Sequence[s
 
 
 def _write_version(df: DataFrame, path: str, version: int) -> None:
-    write_partitions(df.withColumn("version", F.lit(version).cast("bigint")), path, "version")
+    write_partitions(df.withColumn(VERSION, F.lit(version).cast("bigint")), path, VERSION)
 
 
 def new_distinct_pairs(spark: SparkSession, seen_path: str, batch_pairs: DataFrame, keys: Sequence[str],
                        value: str, batch_id: int) -> DataFrame:
-    """Pairs of ``batch_pairs`` not seen before this batch; records them as seen."""
+    """Pairs of ``batch_pairs`` not seen before this batch; records them as seen.
+
+    The seen table is append-only: version ``batch_id`` holds just the pairs that batch
+    saw first, and the pairs seen before a batch are all versions below it. A batch
+    therefore writes only its own new pairs, and a replay rewrites the same version.
+    History is first cut to the pairs present in the batch, so the batch (the small
+    side) is what gets shipped to the history scan.
+    """
     pairs = batch_pairs.where(F.col(value).isNotNull()).select(*keys, value).distinct()
-    prior = version_before(spark, seen_path, batch_id)
-    if prior is not None:
-        cond = [pairs[k].eqNullSafe(prior[k]) for k in [*keys, value]]
-        fresh = pairs.join(prior, cond, "left_anti")
-        seen = prior.unionByName(fresh)
-    else:
-        fresh = pairs
-        seen = pairs
-    _write_version(seen, seen_path, batch_id)
+    history = read_table(spark, seen_path)
+    fresh = pairs
+    if history is not None:
+        prior = history.where(F.col(VERSION) < batch_id).drop(VERSION)
+        cols = [*keys, value]
+        already = prior.join(pairs, [prior[c].eqNullSafe(pairs[c]) for c in cols], "left_semi")
+        fresh = pairs.join(already, [pairs[c].eqNullSafe(already[c]) for c in cols], "left_anti")
+    _write_version(fresh, seen_path, batch_id)
     return fresh
 
 

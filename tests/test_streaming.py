@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starlens import read_star
 from starlens.plans import overview as ov
 from starlens.streaming import sales_stream as ss
+from starlens.streaming.incremental import new_distinct_pairs
 
 
 def _split(spark, odd_dir, folder, parts, start=0):
@@ -72,3 +73,14 @@ def test_stream_resumes_when_more_files_arrive(spark, tmp_path, odd_dir):
         F.sum(F.col("sales_amount").cast("decimal(18,2)")).cast("decimal(18,2)").alias("total_sales"),
         F.count(F.when(F.unix_micros("loaded_at") > due, 1)).alias("late_lines"))
     assert _rows(got) == _rows(want)
+
+
+def test_seen_pairs_replay_writes_the_same_version(spark, tmp_path):
+    seen = str(tmp_path / "seen")
+    first = spark.createDataFrame([(1, "a"), (1, "b"), (None, "a")], "g int, o string")
+    second = spark.createDataFrame([(1, "a"), (2, "a"), (None, "a"), (None, "c"), (1, None)], "g int, o string")
+    assert _rows(new_distinct_pairs(spark, seen, first, ["g"], "o", 0)) == _rows(first)
+    fresh = _rows(new_distinct_pairs(spark, seen, second, ["g"], "o", 1))
+    # A batch replayed after a stop sees the same history and records the same pairs.
+    assert _rows(new_distinct_pairs(spark, seen, second, ["g"], "o", 1)) == fresh == [(2, "a"), (None, "c")]
+    assert spark.read.parquet(seen).count() == 5
