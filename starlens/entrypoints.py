@@ -186,6 +186,10 @@ def category_kpi_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return bd.category_kpi_snapshot(_star(spark, folder))
 
 
+def product_margin_report(spark: SparkSession, folder: str) -> DataFrame:
+    return bd.product_margin_report(_star(spark, folder))
+
+
 def sales_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     return bd.sales_by_gender(_star(spark, folder))
 

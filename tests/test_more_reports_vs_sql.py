@@ -34,6 +34,7 @@ CASES = {
     "country_category_sales": (bd.country_category_sales, {}, True),
     "category_kpi_snapshot": (bd.category_kpi_snapshot, {}, True),
     "sales_by_gender": (bd.sales_by_gender, {}, True),
+    "product_margin_report": (bd.product_margin_report, {}, True),
     "top_products_per_category": (lambda s: bd.top_products_per_category(s, 3), {"n": 3}, True),
     "top_customers_per_country": (lambda s: bd.top_customers_per_country(s, 3), {"n": 3}, True),
     "inactive_customers": (bd.inactive_customers, {}, False),

@@ -33,7 +33,7 @@ REPORTS = [
     ("top_customers_per_country", {}), ("customer_segment_summary", {"as_of": AS_OF}),
     ("product_decile_summary", {"as_of": AS_OF}), ("customer_recency_distribution", {"as_of": AS_OF}),
     ("star_integrity_checks", {}), ("repeated_fact_lines", {}), ("approx_kpi_distinct_counts", {}),
-    ("approx_heavy_hitter_products", {}), ("product_pair_affinity", {}),
+    ("approx_heavy_hitter_products", {}), ("product_pair_affinity", {}), ("product_margin_report", {}),
 ]
 
 
