@@ -287,6 +287,21 @@ def monthly_segment_snapshots(spark: SparkSession, folder: str, first_month: str
     return sg.monthly_segment_snapshots(_star(spark, folder), first_month, last_month)
 
 
+def customer_report_history(spark: SparkSession, folder: str, first_month: dt.date | str | None = None,
+                            last_month: dt.date | str | None = None) -> DataFrame:
+    """Every buying customer's report row at each month end; by default the 24 months
+    ending with the latest sales month."""
+    star = _star(spark, folder)
+    last = last_month if last_month is not None else latest_close(star)
+    if last is None:
+        last = dt.date(1900, 1, 31)
+    if first_month is None:
+        end = last if isinstance(last, dt.date) else dt.date.fromisoformat(str(last))
+        months = end.year * 12 + end.month - 1 - 23
+        first_month = dt.date(months // 12, months % 12 + 1, 1)
+    return sg.customer_report_history(star, first_month, last)
+
+
 # Data quality.
 
 def star_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,9 +144,16 @@ def product_segment_migration(star: SalesStar, from_date: dt.date | str, to_date
                       "product_segment", "products")
 
 
-def monthly_segment_snapshots(star: SalesStar, first_month: dt.date | str = "2019-01-01",
-                              last_month: dt.date | str = "2025-12-01") -> DataFrame:
-    """Customer segment counts and sales at every month end from first_month to last_month.
+MONTHLY_CUSTOMER_COLUMNS = [
+    "month_end", "customer_key", "customer_number", "customer_name", "age", "sales_decile",
+    "customer_segment", "first_order_date", "last_order_date", "recency_in_months",
+    "active_months", "total_sales",
+]
+
+
+def monthly_customer_segments(star: SalesStar, first_month: dt.date | str,
+                              last_month: dt.date | str) -> DataFrame:
+    """Customer report rows (dates, sales, decile, segment) at every month end of a period.
 
     Each month end M sees only lines dated on or before M, exactly as a separate customer
     report for M would. All months are computed in one job: lines are summed per
@@ -202,8 +209,33 @@ def monthly_segment_snapshots(star: SalesStar, first_month: dt.date | str = "201
     )
     order = [F.desc_nulls_last("total_sales")] + [F.asc_nulls_first(g) for g in CUSTOMER_GROUP]
     tiled = add_ntile(per_group, order, 10, "sales_decile", partition_by=["month_end"])
-    active = month_boundaries("first_order_date", "last_order_date") + 1
-    labelled = tiled.withColumn("customer_segment", customer_segment(active, "sales_decile"))
-    return labelled.groupBy("month_end", "customer_segment").agg(
+    labelled = tiled.withColumns({
+        "active_months": (month_boundaries("first_order_date", "last_order_date") + 1).cast("bigint"),
+        "recency_in_months": month_boundaries("last_order_date", F.col("month_end")),
+    }).withColumn("customer_segment", customer_segment("active_months", "sales_decile"))
+    return labelled.select(*MONTHLY_CUSTOMER_COLUMNS)
+
+
+def monthly_segment_snapshots(star: SalesStar, first_month: dt.date | str = "2019-01-01",
+                              last_month: dt.date | str = "2025-12-01") -> DataFrame:
+    """Customer segment counts and sales at every month end from first_month to last_month,
+    each month end using only the lines dated up to it."""
+    return monthly_customer_segments(star, first_month, last_month).groupBy("month_end", "customer_segment").agg(
         F.count(F.lit(1)).alias("customers"), _sum_money("total_sales").alias("total_sales"),
     ).orderBy("month_end", "customer_segment")
+
+
+def customer_report_history(star: SalesStar, first_month: dt.date | str, last_month: dt.date | str,
+                            customers: DataFrame | None = None) -> DataFrame:
+    """Each customer's report row at every month end of a period, to follow its segment path.
+
+    Deciles at a month end rank all customers with lines up to it; ``customers`` (a
+    DataFrame with ``customer_key``) only selects whose rows are returned, so a short
+    list still gets the deciles it would have in the full report.
+    """
+    rows = monthly_customer_segments(star, first_month, last_month)
+    if customers is not None:
+        wanted = customers.select("customer_key").distinct()
+        rows = rows.join(wanted, rows["customer_key"].eqNullSafe(wanted["customer_key"]), "left_semi")
+    return rows.orderBy(*[F.asc_nulls_first(c) for c in ("customer_key", "customer_number", "customer_name", "age")],
+                        "month_end")

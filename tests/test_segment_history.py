@@ -34,3 +34,26 @@ def test_migration_counts_every_later_row_once(spark, odd_dir):
     assert moved.agg(F.sum("customers")).first()[0] == later.count()
     per_to = {r.to_segment: r.n for r in moved.groupBy("to_segment").agg(F.sum("customers").alias("n")).collect()}
     assert per_to == {r.customer_segment: r["count"] for r in later.groupBy("customer_segment").count().collect()}
+
+
+def test_customer_history_rows_equal_the_report_at_each_month_end(spark, odd_dir):
+    star = read_star(spark, odd_dir)
+    got = sg.customer_report_history(star, "2023-01-01", "2023-04-01")
+    assert got.columns == sg.MONTHLY_CUSTOMER_COLUMNS
+    cols = [c for c in sg.MONTHLY_CUSTOMER_COLUMNS if c != "month_end"]
+    for m in [dt.date(2023, 1, 31), dt.date(2023, 2, 28), dt.date(2023, 3, 31), dt.date(2023, 4, 30)]:
+        lines = dated_lines(star).where(F.col("order_date") <= F.lit(m))
+        want = er.customer_report_from_lines(lines, star.customers, m).select(*cols)
+        have = got.where(F.col("month_end") == F.lit(m)).select(*cols)
+        assert sorted(map(tuple, have.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_customer_history_keeps_full_deciles_for_a_short_list(spark, odd_dir):
+    star = read_star(spark, odd_dir)
+    full = sg.customer_report_history(star, "2024-01-01", "2024-03-01")
+    keys = full.where(F.col("customer_key").isNotNull()).select("customer_key").distinct().limit(3)
+    picked = {r.customer_key for r in keys.collect()}
+    some = sg.customer_report_history(star, "2024-01-01", "2024-03-01",
+                                      spark.createDataFrame([(k,) for k in picked], "customer_key bigint"))
+    expected = full.where(F.col("customer_key").isin(list(picked)))
+    assert sorted(map(tuple, some.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
