@@ -173,16 +173,23 @@ def monthly_customer_segments(star: SalesStar, first_month: dt.date | str,
         F.max("order_date").alias("m_last"),
         F.sum("sales_amount").alias("m_sales"),
     )
-    # Every month end from the key's first bucket to last_month.
-    spans = per_month.groupBy("_group_key").agg(F.min("month_end").alias("start")).select(
-        "_group_key",
-        F.explode(F.sequence(F.trunc("start", "month"), F.trunc(last_end, "month"),
-                             F.expr("INTERVAL 1 MONTH"))).alias("month_start"),
-    ).select("_group_key", F.last_day("month_start").alias("month_end"))
-    grid = spans.join(
-        per_month, (spans["_group_key"].eqNullSafe(per_month["_group_key"]))
-        & (spans["month_end"] == per_month["month_end"]), "left"
-    ).select(spans["_group_key"], spans["month_end"], "m_first", "m_last", "m_sales")
+    # Each (key, month) row is spread over its month and the months before the key's
+    # next row (or up to last_month), so every key gets every month end from its first
+    # bucket on in one pass. Both windows here partition by key alone, so the per-key
+    # rows are shuffled once; a key's partition holds one row per month.
+    by_month = Window.partitionBy("_group_key").orderBy("month_end")
+    stop = F.coalesce(F.add_months(F.trunc("_following", "month"), -1), F.trunc(last_end, "month"))
+    spread = per_month.withColumn("_following", F.lead("month_end").over(by_month)).select(
+        "_group_key", "m_first", "m_last", "m_sales",
+        F.posexplode(F.sequence(F.trunc("month_end", "month"), stop, F.expr("INTERVAL 1 MONTH")))
+        .alias("_pos", "month_start"),
+    )
+    own = F.col("_pos") == 0
+    grid = spread.select(
+        "_group_key", F.last_day("month_start").alias("month_end"),
+        F.when(own, F.col("m_first")).alias("m_first"), F.when(own, F.col("m_last")).alias("m_last"),
+        F.when(own, F.col("m_sales")).alias("m_sales"),
+    )
     # A key has one row per month end, so its window partition is bounded by the calendar.
     upto = Window.partitionBy("_group_key").orderBy("month_end") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

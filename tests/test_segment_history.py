@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from starlens import read_star
 from starlens.plans import entity_reports as er
 from starlens.plans import segments as sg
-from starlens.sources.star import dated_lines
+from starlens.sources.star import SalesStar, dated_lines
+from tests.star_fixture import CUSTOMER_SCHEMA, FACT_SCHEMA, PRODUCT_SCHEMA
 
 
 def test_monthly_snapshots_equal_independent_reports(spark, odd_dir):
@@ -57,3 +59,37 @@ def test_customer_history_keeps_full_deciles_for_a_short_list(spark, odd_dir):
                                       spark.createDataFrame([(k,) for k in picked], "customer_key bigint"))
     expected = full.where(F.col("customer_key").isin(list(picked)))
     assert sorted(map(tuple, some.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_history_carries_state_through_months_without_orders(spark):
+    # Made-up rows: customer 1 buys before the period, in February and in May; customer 2
+    # buys only in April; one line has no known customer.
+    fact = spark.createDataFrame([
+        ("A1", 1, 1, dt.date(2023, 11, 5), Decimal("10.00"), 1, Decimal("10.00")),
+        ("A2", 1, 1, dt.date(2024, 2, 10), Decimal("5.00"), 1, Decimal("5.00")),
+        ("A3", 1, 1, dt.date(2024, 5, 1), Decimal("7.50"), 1, Decimal("7.50")),
+        ("B1", 2, 1, dt.date(2024, 4, 30), Decimal("3.00"), 1, Decimal("3.00")),
+        ("X1", 99, 1, dt.date(2024, 3, 3), Decimal("1.00"), 1, Decimal("1.00")),
+    ], FACT_SCHEMA)
+    customers = spark.createDataFrame([
+        (1, "C1", "Ann", "Lee", "Peru", "F", dt.date(1990, 1, 1)),
+        (2, "C2", "Bo", "Kim", "Peru", "M", None),
+    ], CUSTOMER_SCHEMA)
+    products = spark.createDataFrame([(1, "Cup", "Home", "Kitchen", Decimal("1.00"))], PRODUCT_SCHEMA)
+    star = SalesStar(fact, customers, products)
+    got = sg.customer_report_history(star, "2024-01-01", "2024-05-01")
+    rows = {(r.customer_key, r.month_end): (r.total_sales, r.last_order_date) for r in got.collect()}
+    jan, feb, mar, apr, may = (dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31),
+                               dt.date(2024, 4, 30), dt.date(2024, 5, 31))
+    assert rows == {
+        (1, jan): (Decimal("10.00"), dt.date(2023, 11, 5)),
+        (1, feb): (Decimal("15.00"), dt.date(2024, 2, 10)),
+        (1, mar): (Decimal("15.00"), dt.date(2024, 2, 10)),
+        (1, apr): (Decimal("15.00"), dt.date(2024, 2, 10)),
+        (1, may): (Decimal("22.50"), dt.date(2024, 5, 1)),
+        (None, mar): (Decimal("1.00"), dt.date(2024, 3, 3)),
+        (None, apr): (Decimal("1.00"), dt.date(2024, 3, 3)),
+        (None, may): (Decimal("1.00"), dt.date(2024, 3, 3)),
+        (2, apr): (Decimal("3.00"), dt.date(2024, 4, 30)),
+        (2, may): (Decimal("3.00"), dt.date(2024, 4, 30)),
+    }
