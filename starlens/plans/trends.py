@@ -83,8 +83,9 @@ def customer_months(star: SalesStar) -> DataFrame:
     per_month = (dated_lines(star).where(F.col("customer_key").isNotNull())
                  .groupBy("customer_key", month_end("order_date").alias("month_end"))
                  .agg(F.sum("sales_amount").alias("sales")))
-    first = per_month.groupBy("customer_key").agg(F.min("month_end").alias("first_month"))
-    return per_month.join(first, "customer_key")
+    # A customer has at most one row per calendar month, so its partition stays small,
+    # and the first month comes from the same pass instead of a self-join.
+    return per_month.withColumn("first_month", F.min("month_end").over(Window.partitionBy("customer_key")))
 
 
 def new_vs_returning_sales(star: SalesStar) -> DataFrame:
@@ -110,14 +111,15 @@ def new_customers_by_month(star: SalesStar) -> DataFrame:
 
 def first_order_cohorts(star: SalesStar) -> DataFrame:
     """Cohorts by first-order month: active customers and sales in each later month."""
-    cm = customer_months(star)
-    sizes = cm.where(F.col("month_end") == F.col("first_month")).groupBy("first_month") \
-        .agg(F.count(F.lit(1)).alias("cohort_size"))
-    activity = cm.groupBy(
+    activity = customer_months(star).groupBy(
         "first_month", month_boundaries("first_month", "month_end").alias("months_since")
     ).agg(F.count(F.lit(1)).alias("active_customers"), _sum_money("sales").alias("total_sales"))
-    return activity.join(sizes, "first_month").select(
-        F.col("first_month").alias("cohort_month"), "months_since", "cohort_size",
+    # Every customer buys in its first month, so a cohort's size is its month-0 count;
+    # the table has one row per (cohort, later month), bounded by the calendar.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))) \
+        .over(Window.partitionBy("first_month"))
+    return activity.select(
+        F.col("first_month").alias("cohort_month"), "months_since", size.alias("cohort_size"),
         "active_customers", "total_sales",
     ).orderBy("cohort_month", "months_since")
 
