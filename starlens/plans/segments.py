@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.calendar import age_in_years, as_date, month_boundaries, month_end
-from starlens.functions.labels import customer_segment, full_name
+from starlens.functions.labels import customer_segment, full_name, product_segment
 from starlens.functions.money import MONEY, percent_of
 from starlens.operators.ranking import add_ntile
 from starlens.plans.entity_reports import (
     CUSTOMER_GROUP,
+    PRODUCT_GROUP,
     attach_groups,
     customer_report_from_lines,
     matched_key,
@@ -112,10 +113,6 @@ def product_segment_by_category(star: SalesStar, as_of: dt.date | str | None = N
         .orderBy(F.asc_nulls_first("category"), "product_segment")
 
 
-def _lines_upto(star: SalesStar, day: dt.date | str) -> DataFrame:
-    return dated_lines(star).where(F.col("order_date") <= as_date(day))
-
-
 def _migration(before: DataFrame, after: DataFrame, keys: Sequence[str], segment: str,
                count_col: str) -> DataFrame:
     prior = before.select(*[F.col(k).alias(f"_from_{k}") for k in keys], F.col(segment).alias("from_segment"))
@@ -125,23 +122,75 @@ def _migration(before: DataFrame, after: DataFrame, keys: Sequence[str], segment
         F.count(F.lit(1)).alias(count_col)).orderBy(F.asc_nulls_first("from_segment"), "to_segment")
 
 
+def _iso(day: dt.date | str) -> dt.date:
+    return day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
+
+
+def states_at(lines: DataFrame, dim: DataFrame, key: str, days: Sequence[dt.date],
+              names: Sequence[str]) -> DataFrame:
+    """Per matched key and day: first and last line date and sales over lines up to the day.
+
+    One aggregate computes the measures for every day at once with conditional
+    minimums, maximums and sums, so the fact is scanned once whatever the number of
+    days; the result is stacked to one row per (``_group_key``, ``_day``), keeping only
+    keys with a line up to that day. ``names`` are the output names of the three
+    measures (first date, last date, sales).
+    """
+    first, last, sales = names
+    measures = []
+    for i, d in enumerate(days):
+        upto = F.col("order_date") <= F.lit(d)
+        measures += [
+            F.min(F.when(upto, F.col("order_date"))).alias(f"_f{i}"),
+            F.max(F.when(upto, F.col("order_date"))).alias(f"_l{i}"),
+            F.sum(F.when(upto, F.col("sales_amount"))).alias(f"_s{i}"),
+        ]
+    upto_last = lines.where(F.col("order_date") <= F.lit(max(days)))
+    per_key = matched_key(upto_last, dim, key).groupBy("_group_key").agg(*measures)
+    stacked = F.array(*[
+        F.struct(F.lit(d).alias("_day"), F.col(f"_f{i}").alias(first), F.col(f"_l{i}").alias(last),
+                 F.col(f"_s{i}").alias(sales))
+        for i, d in enumerate(days)])
+    return per_key.select("_group_key", F.inline(stacked)).where(F.col(first).isNotNull())
+
+
+def product_segments_at(state: DataFrame, products: DataFrame, day: str) -> DataFrame:
+    """Product report rows (dates, sales, decile, segment) for each date in column ``day``."""
+    groups = products.select(
+        "product_key", "product_name", "category", "subcategory", F.col("cost").cast(MONEY).alias("cost"),
+    ).groupBy(*PRODUCT_GROUP).agg(F.count(F.lit(1)).alias("_copies"))
+    attached = attach_groups(state, groups, "product_key", ["total_sales"])
+    order = [F.desc_nulls_last("total_sales")] + [F.asc_nulls_first(g) for g in PRODUCT_GROUP]
+    tiled = add_ntile(attached, order, 10, "revenue_decile", partition_by=[day])
+    active = (month_boundaries("first_sale_date", "last_sale_date") + 1).cast("bigint")
+    return tiled.withColumn("active_months", active) \
+        .withColumn("product_segment", product_segment("active_months", "revenue_decile"))
+
+
 def customer_segment_migration(star: SalesStar, from_date: dt.date | str, to_date: dt.date | str) -> DataFrame:
     """How customers moved between segments, each date's report using sales up to that date.
 
-    Customers with no line up to ``from_date`` have a NULL starting segment.
+    Customers with no line up to ``from_date`` have a NULL starting segment. Both dates'
+    reports come from one pass over the lines and one ranking partitioned by date.
     """
-    before = customer_report_from_lines(_lines_upto(star, from_date), star.customers, from_date, lean=True)
-    after = customer_report_from_lines(_lines_upto(star, to_date), star.customers, to_date, lean=True)
-    return _migration(before, after, ["customer_key", "customer_number", "customer_name"],
-                      "customer_segment", "customers")
+    start, end = _iso(from_date), _iso(to_date)
+    days = sorted({start, end})
+    state = states_at(dated_lines(star), star.customers, "customer_key", days,
+                      ["first_order_date", "last_order_date", "total_sales"])
+    rows = customer_segments_at(state, star.customers, "_day")
+    return _migration(rows.where(F.col("_day") == F.lit(start)), rows.where(F.col("_day") == F.lit(end)),
+                      ["customer_key", "customer_number", "customer_name"], "customer_segment", "customers")
 
 
 def product_segment_migration(star: SalesStar, from_date: dt.date | str, to_date: dt.date | str) -> DataFrame:
     """How products moved between segments, each date's report using sales up to that date."""
-    before = product_report_from_lines(_lines_upto(star, from_date), star.products, from_date, lean=True)
-    after = product_report_from_lines(_lines_upto(star, to_date), star.products, to_date, lean=True)
-    return _migration(before, after, ["product_key", "product_name", "category", "subcategory", "cost"],
-                      "product_segment", "products")
+    start, end = _iso(from_date), _iso(to_date)
+    days = sorted({start, end})
+    state = states_at(dated_lines(star), star.products, "product_key", days,
+                      ["first_sale_date", "last_sale_date", "total_sales"])
+    rows = product_segments_at(state, star.products, "_day")
+    return _migration(rows.where(F.col("_day") == F.lit(start)), rows.where(F.col("_day") == F.lit(end)),
+                      PRODUCT_GROUP, "product_segment", "products")
 
 
 MONTHLY_CUSTOMER_COLUMNS = [
@@ -199,28 +248,38 @@ def monthly_customer_segments(star: SalesStar, first_month: dt.date | str,
         F.max("m_last").over(upto).alias("last_order_date"),
         F.sum("m_sales").over(upto).alias("total_sales"),
     )
-    groups = star.customers.select(
+    return customer_segments_at(state, star.customers, "month_end").select(*MONTHLY_CUSTOMER_COLUMNS)
+
+
+def customer_segments_at(state: DataFrame, customers: DataFrame, day: str) -> DataFrame:
+    """Customer report rows (dates, sales, decile, segment) for each date in column ``day``.
+
+    ``state`` has one row per (``_group_key``, ``day``) with ``first_order_date``,
+    ``last_order_date`` and ``total_sales`` over the key's lines dated on or before that
+    day. Dimension rows are attached with their multiplicity, ages are taken at the day,
+    and deciles rank the groups of each day separately.
+    """
+    groups = customers.select(
         "customer_key", "customer_number", full_name("first_name", "last_name").alias("customer_name"),
         "birthdate").groupBy("customer_key", "customer_number", "customer_name", "birthdate") \
         .agg(F.count(F.lit(1)).alias("_copies"))
     attached = attach_groups(state, groups, "customer_key", ["total_sales"])
     attached = attached.withColumns({
         "customer_name": F.when(F.col("customer_key").isNull(), F.lit(" ")).otherwise(F.col("customer_name")),
-        "age": age_in_years("birthdate", F.col("month_end")),
+        "age": age_in_years("birthdate", F.col(day)),
     })
-    # Rows of one key whose birthdates give the same age at M form one report group.
-    per_group = attached.groupBy("month_end", *CUSTOMER_GROUP).agg(
+    # Rows of one key whose birthdates give the same age on the day form one report group.
+    per_group = attached.groupBy(day, *CUSTOMER_GROUP).agg(
         F.min("first_order_date").alias("first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
         F.sum("total_sales").cast(MONEY).alias("total_sales"),
     )
     order = [F.desc_nulls_last("total_sales")] + [F.asc_nulls_first(g) for g in CUSTOMER_GROUP]
-    tiled = add_ntile(per_group, order, 10, "sales_decile", partition_by=["month_end"])
-    labelled = tiled.withColumns({
+    tiled = add_ntile(per_group, order, 10, "sales_decile", partition_by=[day])
+    return tiled.withColumns({
         "active_months": (month_boundaries("first_order_date", "last_order_date") + 1).cast("bigint"),
-        "recency_in_months": month_boundaries("last_order_date", F.col("month_end")),
+        "recency_in_months": month_boundaries("last_order_date", F.col(day)),
     }).withColumn("customer_segment", customer_segment("active_months", "sales_decile"))
-    return labelled.select(*MONTHLY_CUSTOMER_COLUMNS)
 
 
 def monthly_segment_snapshots(star: SalesStar, first_month: dt.date | str = "2019-01-01",

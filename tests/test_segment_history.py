@@ -93,3 +93,10 @@ def test_history_carries_state_through_months_without_orders(spark):
         (2, apr): (Decimal("3.00"), dt.date(2024, 4, 30)),
         (2, may): (Decimal("3.00"), dt.date(2024, 4, 30)),
     }
+
+
+def test_migration_to_the_same_date_keeps_every_segment(spark, odd_dir):
+    star = read_star(spark, odd_dir)
+    for build in (sg.customer_segment_migration, sg.product_segment_migration):
+        moved = build(star, "2025-03-31", "2025-03-31").collect()
+        assert moved and all(r.from_segment == r.to_segment for r in moved)
