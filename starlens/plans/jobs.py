@@ -17,7 +17,13 @@ from starlens.functions.calendar import as_date
 from starlens.plans import entity_reports as er
 from starlens.plans import overview as ov
 from starlens.sources.delimited import read_delimited, write_delimited
-from starlens.sources.star import FACT_REQUIRED, SalesStar, dated_lines
+from starlens.sources.star import (
+    CUSTOMERS_REQUIRED,
+    FACT_REQUIRED,
+    PRODUCTS_REQUIRED,
+    SalesStar,
+    dated_lines,
+)
 from starlens.sources.tables import has_partition, read_table, replace_table, write_partitions
 
 TYPED_LINE_COLUMNS = ["order_number", "customer_key", "product_key", "order_date",
@@ -72,8 +78,13 @@ ALL_REPORTS: dict[str, Callable[..., DataFrame]] = {
 
 
 def _pinned(star: SalesStar) -> tuple[SalesStar, list[DataFrame]]:
-    """The star with each table read once and kept for the run (spilling to disk)."""
-    tables = [star.sales, star.customers, star.products]
+    """The star with each table read once and kept for the run (spilling to disk).
+
+    Only the columns the reports read are kept, so the fact's other columns are never
+    read or stored.
+    """
+    tables = [star.sales.select(*FACT_REQUIRED), star.customers.select(*CUSTOMERS_REQUIRED),
+              star.products.select(*PRODUCTS_REQUIRED)]
     kept = [t.persist(StorageLevel.MEMORY_AND_DISK) for t in tables]
     return SalesStar(*kept), kept
 
