@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starlens.functions.calendar import age_in_years, month_boundaries
 from starlens.functions.labels import age_band, customer_segment
 from starlens.functions.money import percent_of, ratio_money
+from starlens.plans import breakdowns as bd
 from starlens.plans import entity_reports as er
 from starlens.plans import overview as ov
 from starlens.sources.star import SalesStar
@@ -111,3 +112,35 @@ def test_deciles_of_23_rows(spark):
     rep = er.customer_report(_star(spark, rows, customers=customers), day)
     sizes = sorted((r.sales_decile, r["count"]) for r in rep.groupBy("sales_decile").count().collect())
     assert [s for _, s in sizes] == [3, 3, 3] + [2] * 7
+
+
+def test_margin_handles_zero_sales_missing_cost_and_repeated_keys(spark):
+    # Made-up rows: product 1 has two catalog rows, product 2 has no cost, product 3
+    # sells for nothing, product 9 is not in the catalog.
+    fact = spark.createDataFrame([
+        ("A", 1, 1, dt.date(2024, 1, 5), Decimal("30.005"), 3, Decimal("10.00")),
+        ("B", 1, 2, dt.date(2024, 1, 6), Decimal("8.00"), 2, Decimal("4.00")),
+        ("C", 1, 3, dt.date(2024, 1, 7), Decimal("0.00"), 4, Decimal("0.00")),
+        ("D", 1, 9, dt.date(2024, 2, 1), Decimal("5.00"), 1, Decimal("5.00")),
+        ("E", 1, 1, None, Decimal("99.00"), 1, Decimal("99.00")),
+    ], FACT_SCHEMA)
+    products = spark.createDataFrame([
+        (1, "Cup", "Home", "Kitchen", Decimal("4.00")),
+        (1, "Cup", "Home", "Kitchen", Decimal("5.00")),
+        (2, "Pan", "Home", "Kitchen", None),
+        (3, "Box", "Home", "Storage", Decimal("1.50")),
+    ], PRODUCT_SCHEMA)
+    customers = spark.createDataFrame([], CUSTOMER_SCHEMA)
+    got = bd.product_margin_report(SalesStar(fact, customers, products))
+    rows = [(r.month_end, r.product_key, r.cost, r.total_quantity, r.total_sales, r.total_cost,
+             r.gross_margin, r.margin_pct) for r in got.collect()]
+    jan, feb = dt.date(2024, 1, 31), dt.date(2024, 2, 29)
+    assert rows == [
+        (jan, 1, Decimal("4.00"), Decimal("3.00"), Decimal("30.01"), Decimal("12.00"), Decimal("18.01"),
+         Decimal("60.01")),
+        (jan, 1, Decimal("5.00"), Decimal("3.00"), Decimal("30.01"), Decimal("15.00"), Decimal("15.01"),
+         Decimal("50.02")),
+        (jan, 2, None, Decimal("2.00"), Decimal("8.00"), None, None, None),
+        (jan, 3, Decimal("1.50"), Decimal("4.00"), Decimal("0.00"), Decimal("6.00"), Decimal("-6.00"), None),
+        (feb, 9, None, Decimal("1.00"), Decimal("5.00"), None, None, None),
+    ]
