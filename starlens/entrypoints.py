@@ -287,6 +287,11 @@ def monthly_segment_snapshots(spark: SparkSession, folder: str, first_month: str
     return sg.monthly_segment_snapshots(_star(spark, folder), first_month, last_month)
 
 
+def monthly_product_segment_snapshots(spark: SparkSession, folder: str, first_month: str = "2019-01-01",
+                                      last_month: str = "2025-12-01") -> DataFrame:
+    return sg.monthly_product_segment_snapshots(_star(spark, folder), first_month, last_month)
+
+
 def customer_report_history(spark: SparkSession, folder: str, first_month: dt.date | str | None = None,
                             last_month: dt.date | str | None = None) -> DataFrame:
     """Every buying customer's report row at each month end; by default the 24 months

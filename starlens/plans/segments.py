@@ -200,32 +200,29 @@ MONTHLY_CUSTOMER_COLUMNS = [
 ]
 
 
-def monthly_customer_segments(star: SalesStar, first_month: dt.date | str,
-                              last_month: dt.date | str) -> DataFrame:
-    """Customer report rows (dates, sales, decile, segment) at every month end of a period.
-
-    Each month end M sees only lines dated on or before M, exactly as a separate customer
-    report for M would. All months are computed in one job: lines are summed per
-    (matched customer key, month), each customer's running state is carried to every
-    later month end with a window bounded by the number of months, and deciles are
-    ranked within each month by the distributed ranking.
+def month_end_states(lines: DataFrame, dim: DataFrame, key: str, first_month: dt.date | str,
+                     last_month: dt.date | str, names: Sequence[str]) -> DataFrame:
+    """Per matched key and month end of a period: first and last line date and sales over
+    the key's lines dated on or before that month end.
+
+    Lines are summed per (matched key, month); lines before the first month end count
+    from that month on. Each (key, month) row is spread over its month and the months
+    before the key's next row (or up to last_month), so every key gets every month end
+    from its first bucket on in one pass. Both windows partition by key alone, so the
+    per-key rows are shuffled once and a key's partition holds one row per month.
+    ``names`` are the output names of the three measures (first date, last date, sales).
     """
+    first, last, sales = names
     first_end = month_end(as_date(first_month))
     last_end = month_end(as_date(last_month))
-    lines = dated_lines(star).where(F.col("order_date") <= last_end)
-    # Lines before the first month end all count from that month on.
     bucket = F.greatest(month_end("order_date"), first_end)
-    per_month = matched_key(lines, star.customers, "customer_key").groupBy(
+    per_month = matched_key(lines.where(F.col("order_date") <= last_end), dim, key).groupBy(
         "_group_key", bucket.alias("month_end")
     ).agg(
         F.min("order_date").alias("m_first"),
         F.max("order_date").alias("m_last"),
         F.sum("sales_amount").alias("m_sales"),
     )
-    # Each (key, month) row is spread over its month and the months before the key's
-    # next row (or up to last_month), so every key gets every month end from its first
-    # bucket on in one pass. Both windows here partition by key alone, so the per-key
-    # rows are shuffled once; a key's partition holds one row per month.
     by_month = Window.partitionBy("_group_key").orderBy("month_end")
     stop = F.coalesce(F.add_months(F.trunc("_following", "month"), -1), F.trunc(last_end, "month"))
     spread = per_month.withColumn("_following", F.lead("month_end").over(by_month)).select(
@@ -239,18 +236,40 @@ def monthly_customer_segments(star: SalesStar, first_month: dt.date | str,
         F.when(own, F.col("m_first")).alias("m_first"), F.when(own, F.col("m_last")).alias("m_last"),
         F.when(own, F.col("m_sales")).alias("m_sales"),
     )
-    # A key has one row per month end, so its window partition is bounded by the calendar.
-    upto = Window.partitionBy("_group_key").orderBy("month_end") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    state = grid.select(
+    upto = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return grid.select(
         "_group_key", "month_end",
-        F.min("m_first").over(upto).alias("first_order_date"),
-        F.max("m_last").over(upto).alias("last_order_date"),
-        F.sum("m_sales").over(upto).alias("total_sales"),
+        F.min("m_first").over(upto).alias(first),
+        F.max("m_last").over(upto).alias(last),
+        F.sum("m_sales").over(upto).alias(sales),
     )
+
+
+def monthly_customer_segments(star: SalesStar, first_month: dt.date | str,
+                              last_month: dt.date | str) -> DataFrame:
+    """Customer report rows (dates, sales, decile, segment) at every month end of a period.
+
+    Each month end M sees only lines dated on or before M, exactly as a separate customer
+    report for M would. All months are computed in one job (``month_end_states``) and
+    deciles are ranked within each month by the distributed ranking.
+    """
+    state = month_end_states(dated_lines(star), star.customers, "customer_key", first_month, last_month,
+                             ["first_order_date", "last_order_date", "total_sales"])
     return customer_segments_at(state, star.customers, "month_end").select(*MONTHLY_CUSTOMER_COLUMNS)
 
 
+def monthly_product_segment_snapshots(star: SalesStar, first_month: dt.date | str = "2019-01-01",
+                                      last_month: dt.date | str = "2025-12-01") -> DataFrame:
+    """Product segment counts and revenue at every month end from first_month to last_month,
+    each month end using only the lines dated up to it, as a product report for it would."""
+    state = month_end_states(dated_lines(star), star.products, "product_key", first_month, last_month,
+                             ["first_sale_date", "last_sale_date", "total_sales"])
+    rows = product_segments_at(state, star.products, "month_end")
+    return rows.groupBy("month_end", "product_segment").agg(
+        F.count(F.lit(1)).alias("products"), _sum_money("total_sales").alias("total_sales"),
+    ).orderBy("month_end", "product_segment")
+
+
 def customer_segments_at(state: DataFrame, customers: DataFrame, day: str) -> DataFrame:
     """Customer report rows (dates, sales, decile, segment) for each date in column ``day``.
 

@@ -100,3 +100,17 @@ def test_migration_to_the_same_date_keeps_every_segment(spark, odd_dir):
     for build in (sg.customer_segment_migration, sg.product_segment_migration):
         moved = build(star, "2025-03-31", "2025-03-31").collect()
         assert moved and all(r.from_segment == r.to_segment for r in moved)
+
+
+def test_monthly_product_snapshots_equal_independent_reports(spark, odd_dir):
+    star = read_star(spark, odd_dir)
+    got = sg.monthly_product_segment_snapshots(star, "2023-01-01", "2023-04-01")
+    rows = {(r.month_end, r.product_segment): (r.products, r.total_sales) for r in got.collect()}
+    want = {}
+    for m in [dt.date(2023, 1, 31), dt.date(2023, 2, 28), dt.date(2023, 3, 31), dt.date(2023, 4, 30)]:
+        lines = dated_lines(star).where(F.col("order_date") <= F.lit(m))
+        rep = er.product_report_from_lines(lines, star.products, m)
+        for r in rep.groupBy("product_segment").agg(F.count(F.lit(1)).alias("c"),
+                                                    F.sum("total_sales").cast("decimal(18,2)").alias("s")).collect():
+            want[(m, r.product_segment)] = (r.c, r.s)
+    assert rows == want
