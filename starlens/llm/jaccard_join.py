@@ -5,16 +5,17 @@ texts, rare ones first, and each set's prefix (the part that two sets over the t
 must share) is dealt out by shingle. Texts that meet at a shingle form a run.
 
 Runs can be long where many texts are near copies of each other, so pairs are not formed
-at once. First each text is compared only with its neighbour in the run. What those links
-connect needs no further comparison; only pairs of a run that are still in different
-groups, and pass the length, positional and suffix filters, are compared afterwards. The
-groups are those of all links, at a cost that follows the texts and not their pairs.
+at once. First each text is compared only with its neighbour in the run, then with a few
+others picked by hash. What those links connect needs no further comparison; all pairs of
+a run that are still in different groups, and pass the length, positional and suffix
+filters, are compared afterwards. The groups are exactly those of all links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -223,6 +224,30 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> D
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _mixed(runs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The runs whose texts are not yet in one group, with each text's group so far."""
+    runs = (runs.drop("near").join(groups, "node", "left")
+            .withColumn("root", F.coalesce("root", "node")))
+    mixed = runs.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return materialize(runs.join(mixed, "run"))
+
+
+def _proposals(left: DataFrame, turn: int, each: int = 4) -> DataFrame:
+    """A few pairs for each text that a run holds with texts of another group, picked by hash.
+
+    Each run offers one of its texts to all others, so a turn costs a row for each text and
+    run. Near copies link to most of each other, so few turns join what belongs together.
+    """
+    def least(seed, *values):
+        return F.min(F.struct(F.xxhash64(*values, F.lit(seed)).alias("h"), *values))
+
+    offers = left.groupBy("run").agg(least(turn, "run", "node", "root").alias("offer"))
+    met = left.join(offers, "run").where("root <> offer.root").select("node", F.col("offer.node").alias("near"))
+    picks = met.groupBy("node").agg(F.array(*(least(-k, "node", "near") for k in range(each))).alias("picks"))
+    return (picks.select(F.explode("picks").alias("p"))
+            .select(F.least("p.node", "p.near").alias("u"), F.greatest("p.node", "p.near").alias("v")).distinct())
+
+
 def _groups(texts: DataFrame, profile: DataFrame, width: int, percent: int, parts: int) -> DataFrame:
     ranks = texts.sparkSession.sparkContext.broadcast(_ranks(profile))
     packed = texts.select("node", "text").mapInArrow(
@@ -232,11 +257,16 @@ def _groups(texts: DataFrame, profile: DataFrame, width: int, percent: int, part
         lambda table: _runs(table, percent), "run long, node long, size long, place long, near long"))
     pairs = runs.where("near <> node").select(F.least("near", "node").alias("u"), F.greatest("near", "node").alias("v")).distinct()
     links = materialize(_links(pairs, texts, profile, width, percent))
-    first = components(links)
-
-    grouped = runs.select("run", "node", "size", "place").join(first, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = grouped.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("run")
-    left = materialize(grouped.join(mixed, "run"))
+    groups, tried = components(links), pairs
+    for turn in count():
+        left = _mixed(runs, groups)
+        near = materialize(_proposals(left, turn).join(tried, ["u", "v"], "left_anti"))
+        found = materialize(_links(near, texts, profile, width, percent))
+        tried, links = tried.union(near), links.union(found)
+        groups = components(links)
+        if found.count() * 100 <= near.count():  # what is left mostly differs: compare all of it
+            break
+    left = _mixed(runs, groups)
     x, y = left.alias("x"), left.alias("y")
     need = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent))
     # The size of a set's own overlap with an equal one, as _indexed has it.
@@ -246,6 +276,5 @@ def _groups(texts: DataFrame, profile: DataFrame, width: int, percent: int, part
             & (F.struct("x.size", "x.node") < F.struct("y.size", "y.node"))
             & (F.col("x.size") * 100 >= F.col("y.size") * percent) & (F.col("x.place") < prefix) & (rest >= need))
     more = x.join(y, meet).select(F.least("x.node", "y.node").alias("u"), F.greatest("x.node", "y.node").alias("v")).distinct()
-    more = more.join(pairs, ["u", "v"], "left_anti")
-    extra = materialize(_links(more, texts, profile, width, percent))
-    return components(links.union(extra)) if extra.head(1) else first
+    found = materialize(_links(more.join(tried, ["u", "v"], "left_anti"), texts, profile, width, percent))
+    return components(links.union(found)) if found.head(1) else groups
