@@ -27,7 +27,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
-_LETTER = mix(np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + np.uint64(1))
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_LETTER = mix(_LOWER.astype(np.uint64) + np.uint64(1))
+#: Letters, digits and every character beyond ASCII: words without their punctuation.
+ALPHANUMERIC = np.array([c > 127 or chr(c).isalnum() for c in range(256)])
 _SHINGLE = mix(np.arange(101, 111, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -54,19 +57,24 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             start = stop
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, inside: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and where each text's words begin (one more entry than texts).
 
-    Null texts have no words.
+    Null texts have no words. ``inside`` tells for each byte whether words hold it.
     """
+    return words_and_ends(texts, inside)[:2]
+
+
+def words_and_ends(texts: pa.Array, inside: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``hash_words``, and the last byte of each word, A-Z as a-z."""
     texts = pc.fill_null(texts, "")
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
     first, n = int(offsets[0]), int(offsets[-1] - offsets[0])
     if not n:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.empty(0, np.uint8)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[first:first + n]
     offsets = offsets.astype(np.int64) - first
-    inside = _IS_WORD[data]
+    inside = inside[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -81,12 +89,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     head = terms[begins]
     sums = np.cumsum(terms, dtype=np.uint64, out=terms)
     hashes = (sums[ends] - sums[begins] + head) * _power("down", pow(_BASE, -1, 2**64), n)[begins]
-    return mix(hashes), np.searchsorted(begins, offsets)
-
-
-def hash_word(word: str) -> int:
-    """The hash ``hash_words`` gives a single word."""
-    return int(hash_words(pa.array([word]))[0][0])
+    return mix(hashes), np.searchsorted(begins, offsets), _LOWER[data[ends]]
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
