@@ -13,7 +13,7 @@ filters, are compared afterwards. The groups are exactly those of all links.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
 
@@ -30,18 +30,21 @@ from starlens.sources.checkpoints import materialize
 SLOTS_LOG2 = 20
 RANGES = 64
 ENTRIES_PER_GROUP = 2_000_000
+#: Gives each text's set as ascending, distinct 64-bit hashes.
+Sets = Callable[[pa.Array], Iterator[np.ndarray]]
 
 
-def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
-    return sets(*shingles(*hash_words(batch.column("text")), width))
+def word_shingles(texts: pa.Array, of: Sets = 5) -> Iterator[np.ndarray]:
+    """Each text's distinct shingles of ``width`` words; the whole sequence if it has fewer words."""
+    return sets(*shingles(*hash_words(texts), width))
 
 
-def _profile(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _profile(batches: Iterator[pa.RecordBatch], of: Sets) -> Iterator[pa.RecordBatch]:
     """Per text its set size and how the set spreads over hash ranges; last, the task's shingle counts."""
     counts = np.zeros(1 << SLOTS_LOG2, np.uint32)
     schema = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("spread", pa.list_(pa.int32())), ("counts", pa.binary())])
     for batch in slices(batches):
-        found = list(_sets(batch, width))
+        found = list(of(batch.column("text")))
         sizes = np.array([len(x) for x in found], np.int64)
         every = np.concatenate(found)
         counts += np.bincount((every >> np.uint64(64 - SLOTS_LOG2)).astype(np.int64), minlength=len(counts)).astype(np.uint32)
@@ -66,13 +69,13 @@ def _ranks(profile: DataFrame) -> np.ndarray:
     return np.minimum(255, 6 * np.log2(1 + total)).astype(np.uint8)
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, groups: int, ranks) -> Iterator[pa.RecordBatch]:
+def _prefixes(batches: Iterator[pa.RecordBatch], of: Sets, percent: int, groups: int, ranks) -> Iterator[pa.RecordBatch]:
     """Prefix shingles of each slice of texts, packed into one row for each group of shingles."""
     rank = ranks.value
     for batch in slices(batches):
         nodes = batch.column("node").to_numpy()
         keys, owners, places, sizes = [], [], [], []
-        for i, found in enumerate(_sets(batch, width)):
+        for i, found in enumerate(of(batch.column("text"))):
             if n := len(found):
                 order = (rank[(found >> np.uint64(64 - SLOTS_LOG2)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (found & np.uint64((1 << 56) - 1))
                 order.sort()
@@ -163,11 +166,11 @@ def _runs(table: pa.Table, percent: int) -> pa.Table:
     return pa.table([run, node, size, place, near], names=names)
 
 
-def _check(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _check(batches: Iterator[pa.RecordBatch], of: Sets, percent: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(iter([whole]), "text"):
-            one = list(_sets(batch, width))
-            other = list(sets(*shingles(*hash_words(batch.column("other")), width)))
+            one = list(of(batch.column("text")))
+            other = list(of(batch.column("other")))
             linked = np.zeros(len(one), bool)
             for i, (a, b) in enumerate(zip(one, other, strict=True)):
                 both = np.concatenate([a, b])
@@ -177,7 +180,7 @@ def _check(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Itera
             yield pa.record_batch([batch.column("u"), batch.column("v")], names=["u", "v"]).filter(pa.array(linked))
 
 
-def _links(pairs: DataFrame, texts: DataFrame, profile: DataFrame, width: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, profile: DataFrame, of: Sets, percent: int) -> DataFrame:
     """The pairs (``u, v``) that reach the threshold: by suffix filter, then by their whole sets."""
     sizes = profile.where("node IS NOT NULL").select("node", "n", "spread")
     apart = F.aggregate(F.zip_with("spread", "other", lambda a, b: F.abs(a - b)), F.lit(0), lambda s, x: s + x)
@@ -186,16 +189,16 @@ def _links(pairs: DataFrame, texts: DataFrame, profile: DataFrame, width: int, p
              .where(apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)).select("u", "v"))
     rows = (pairs.join(texts.select(F.col("node").alias("u"), "text"), "u")
             .join(texts.select(F.col("node").alias("v"), F.col("text").alias("other")), "v"))
-    return rows.mapInArrow(partial(_check, width=width, percent=percent), "u long, v long")
+    return rows.mapInArrow(partial(_check, of=of, percent=percent), "u long, v long")
 
 
-def similar_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+def similar_groups(documents: DataFrame, percent: int = 75, of: Sets = word_shingles) -> DataFrame:
     """Group texts linked by a Jaccard similarity of ``percent`` / 100 or more on word shingles.
 
     Takes ``doc_id, text`` (other columns are ignored) and returns one row per input row:
     ``doc_id, n_shingles, component_id``, the smallest doc_id reachable over links. Two
     texts link when 100 * shared >= percent * united distinct shingles. A text with fewer
-    words than ``width`` is one shingle. Null, empty and blank texts have no shingles, link
+    than five words is one shingle; ``of`` may give other sets of a text. Null, empty and blank texts have no shingles, link
     with nothing and are their own component. Repeated doc_ids are separate rows; rows
     without a doc_id take part, and only a group of such rows has a null component. An
     empty table gives an empty result.
@@ -208,12 +211,12 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> D
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     with bucketed(unique, "node", buckets) as texts:
         profile = stored(texts.select("node", "text").mapInArrow(
-            partial(_profile, width=width), "node long, n long, spread array<int>, counts binary"))
+            partial(_profile, of=of), "node long, n long, spread array<int>, counts binary"))
         total = profile.agg(F.sum("n")).first()[0]
         if not total:
             groups = spark.createDataFrame([], "node long, root long")
         else:
-            groups = _groups(texts, profile, width, percent, 1 + total * (100 - percent) // 100 // ENTRIES_PER_GROUP)
+            groups = _groups(texts, profile, of, percent, 1 + total * (100 - percent) // 100 // ENTRIES_PER_GROUP)
         labels = materialize(
             texts.select("node", "doc_id").join(profile.where("node IS NOT NULL").select("node", "n"), "node")
             .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
@@ -248,20 +251,20 @@ def _proposals(left: DataFrame, turn: int, each: int = 4) -> DataFrame:
             .select(F.least("p.node", "p.near").alias("u"), F.greatest("p.node", "p.near").alias("v")).distinct())
 
 
-def _groups(texts: DataFrame, profile: DataFrame, width: int, percent: int, parts: int) -> DataFrame:
+def _groups(texts: DataFrame, profile: DataFrame, of: Sets, percent: int, parts: int) -> DataFrame:
     ranks = texts.sparkSession.sparkContext.broadcast(_ranks(profile))
     packed = texts.select("node", "text").mapInArrow(
-        partial(_prefixes, width=width, percent=percent, groups=max(parts, 12), ranks=ranks),
+        partial(_prefixes, of=of, percent=percent, groups=max(parts, 12), ranks=ranks),
         "part int, keys binary, nodes binary, sizes binary, places binary")
     runs = stored(packed.groupBy("part").applyInArrow(
         lambda table: _runs(table, percent), "run long, node long, size long, place long, near long"))
     pairs = runs.where("near <> node").select(F.least("near", "node").alias("u"), F.greatest("near", "node").alias("v")).distinct()
-    links = materialize(_links(pairs, texts, profile, width, percent))
+    links = materialize(_links(pairs, texts, profile, of, percent))
     groups, tried = components(links), pairs
     for turn in count():
         left = _mixed(runs, groups)
         near = materialize(_proposals(left, turn).join(tried, ["u", "v"], "left_anti"))
-        found = materialize(_links(near, texts, profile, width, percent))
+        found = materialize(_links(near, texts, profile, of, percent))
         tried, links = tried.union(near), links.union(found)
         groups = components(links)
         if found.count() * 100 <= near.count():  # what is left mostly differs: compare all of it
@@ -276,5 +279,5 @@ def _groups(texts: DataFrame, profile: DataFrame, width: int, percent: int, part
             & (F.struct("x.size", "x.node") < F.struct("y.size", "y.node"))
             & (F.col("x.size") * 100 >= F.col("y.size") * percent) & (F.col("x.place") < prefix) & (rest >= need))
     more = x.join(y, meet).select(F.least("x.node", "y.node").alias("u"), F.greatest("x.node", "y.node").alias("v")).distinct()
-    found = materialize(_links(more.join(tried, ["u", "v"], "left_anti"), texts, profile, width, percent))
+    found = materialize(_links(more.join(tried, ["u", "v"], "left_anti"), texts, profile, of, percent))
     return components(links.union(found)) if found.head(1) else groups
