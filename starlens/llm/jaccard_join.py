@@ -34,7 +34,7 @@ ENTRIES_PER_GROUP = 2_000_000
 Sets = Callable[[pa.Array], Iterator[np.ndarray]]
 
 
-def word_shingles(texts: pa.Array, of: Sets = 5) -> Iterator[np.ndarray]:
+def word_shingles(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     """Each text's distinct shingles of ``width`` words; the whole sequence if it has fewer words."""
     return sets(*shingles(*hash_words(texts), width))
 
@@ -205,6 +205,31 @@ def similar_groups(documents: DataFrame, percent: int = 75, of: Sets = word_shin
 
     Texts are known by a 64-bit hash of their bytes.
     """
+    named, labels = _labelled(documents, percent, of)
+    least = labels.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    labels = labels.select("node", "n", "root").join(least, "root")
+    return named.select("doc_id", "node").join(labels, "node").select(
+        "doc_id", F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def one_of_each_group(documents: DataFrame, percent: int = 75, of: Sets = word_shingles) -> DataFrame:
+    """``documents`` with one row left of each group of ``similar_groups``: that of the smallest doc_id, then text hash.
+
+    Rows without words belong to no group and stay.
+    """
+    named, labels = _labelled(documents, percent, of)
+    rows = named.select("doc_id", "node").join(labels.select("node", "n", "root"), "node")
+    chosen = rows.where("n > 0").groupBy("root").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), "node")).alias("row"))
+    chosen = chosen.select("row.*").withColumnRenamed("node", "_node").withColumn("_chosen", F.lit(True))
+    blank = F.col("text").isNull() | ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    named = documents.withColumns({"_node": F.xxhash64(F.coalesce("text", F.lit(""))), "id": F.coalesce("doc_id", F.lit(2**63 - 1))})
+    kept = named.where(~blank).join(chosen, ["id", "_node"], "left_semi").dropDuplicates(["id", "_node"])
+    return kept.select(documents.columns).union(documents.where(blank))
+
+
+def _labelled(documents: DataFrame, percent: int, of: Sets) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, node, text`` of all rows, and for each distinct text its set size and group ``root``."""
     spark = documents.sparkSession
     named = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), "text")
     unique = named.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("text", ignorenulls=True).alias("text"))
@@ -220,11 +245,7 @@ def similar_groups(documents: DataFrame, percent: int = 75, of: Sets = word_shin
         labels = materialize(
             texts.select("node", "doc_id").join(profile.where("node IS NOT NULL").select("node", "n"), "node")
             .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    least = labels.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    labels = labels.select("node", "n", "root").join(least, "root")
-    return named.select("doc_id", "node").join(labels, "node").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return named, labels
 
 
 def _mixed(runs: DataFrame, groups: DataFrame) -> DataFrame:
