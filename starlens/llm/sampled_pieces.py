@@ -27,6 +27,8 @@ from pyspark.sql.types import StringType
 from starlens.llm.words import mix, slices
 
 LONGEST = 16
+#: Text whose lattice is held at a time; it takes some 150 times as much memory.
+SLICE_BYTES = 400_000
 SPACE = 0x2581
 BYTE_COST = -14.0
 _FACTOR = 0x9E3779B97F4A7C15
@@ -242,7 +244,7 @@ def _segment(batches: Iterator[pa.RecordBatch], model: str, k: int) -> Iterator[
     if model not in _lattices:
         _lattices[model] = Lattice(model)
     lattice = _lattices[model]
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SLICE_BYTES):
         keys = pc.fill_null(batch.column("doc_id"), -1).to_numpy()
         out = {"doc_id": [], "sample": [], "log_prob": [], "log_inclusion": []}
         pieces = []

@@ -43,8 +43,8 @@ def _power(name: str, base: int, n: int) -> np.ndarray:
     return _powers[name]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text, or one longer text each."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of text, or one longer text each."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -52,7 +52,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         ends, start = np.cumsum(sizes, dtype=np.int64), 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, done + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 
