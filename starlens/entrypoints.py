@@ -287,24 +287,28 @@ def monthly_segment_snapshots(spark: SparkSession, folder: str, first_month: str
     return sg.monthly_segment_snapshots(_star(spark, folder), first_month, last_month)
 
 
-def monthly_product_segment_snapshots(spark: SparkSession, folder: str, first_month: str = "2019-01-01",
-                                      last_month: str = "2025-12-01") -> DataFrame:
-    return sg.monthly_product_segment_snapshots(_star(spark, folder), first_month, last_month)
+def _months(star: SalesStar, first: dt.date | str | None, last: dt.date | str | None) -> tuple:
+    """The period asked for; by default from the first month of sales, the sentinel date
+    1900-01-01 aside, to the close of the latest."""
+    if first is None:
+        first = star.sales.where(F.col("order_date") > F.lit("1900-01-01").cast("date")).agg(
+            F.trunc(F.min("order_date"), "month")).first()[0]
+    last = last if last is not None else latest_close(star)
+    return first or dt.date(1900, 1, 1), last or dt.date(1900, 1, 31)
+
+
+def monthly_product_segment_snapshots(spark: SparkSession, folder: str, first_month: dt.date | str | None = None,
+                                      last_month: dt.date | str | None = None) -> DataFrame:
+    """Product segments at each month end, by default of all months with sales."""
+    star = _star(spark, folder)
+    return sg.monthly_product_segment_snapshots(star, *_months(star, first_month, last_month))
 
 
 def customer_report_history(spark: SparkSession, folder: str, first_month: dt.date | str | None = None,
                             last_month: dt.date | str | None = None) -> DataFrame:
-    """Every buying customer's report row at each month end; by default the 24 months
-    ending with the latest sales month."""
+    """Every buying customer's report row at each month end, by default of all months with sales."""
     star = _star(spark, folder)
-    last = last_month if last_month is not None else latest_close(star)
-    if last is None:
-        last = dt.date(1900, 1, 31)
-    if first_month is None:
-        end = last if isinstance(last, dt.date) else dt.date.fromisoformat(str(last))
-        months = end.year * 12 + end.month - 1 - 23
-        first_month = dt.date(months // 12, months % 12 + 1, 1)
-    return sg.customer_report_history(star, first_month, last)
+    return sg.customer_report_history(star, *_months(star, first_month, last_month))
 
 
 # Data quality.

@@ -27,6 +27,12 @@ def current_version(spark: SparkSession, path: str) -> DataFrame | None:
     return table.where(F.col(VERSION) == latest).drop(VERSION)
 
 
+def latest_version(spark: SparkSession, path: str) -> int:
+    """Number of the highest committed version, 0 if there is none."""
+    table = read_table(spark, path)
+    return (table.agg(F.max(VERSION)).first()[0] or 0) if table is not None else 0
+
+
 def version_before(spark: SparkSession, path: str, version: int) -> DataFrame | None:
     """Rows of the highest committed version below ``version``."""
     table = read_table(spark, path)
