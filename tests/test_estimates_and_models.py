@@ -12,6 +12,7 @@ from starlens import read_star
 from starlens.plans import affinity as af
 from starlens.plans import approximate as ap
 from starlens.plans import models as md
+from starlens.plans import overview as ov
 from tests.star_fixture import fixture_star
 
 
@@ -136,7 +137,7 @@ def test_forecast_recovers_a_trend_with_seasonality(spark):
     # Made-up series: a linear trend plus a fixed bump every December.
     pdf = pd.DataFrame({"series": "x", "month_end": months.date,
                         "sales": [100 + 5 * i + (50 if m.month == 12 else 0) for i, m in enumerate(months)]})
-    out = md._fit_series(pdf, 12, 36)
+    out = md._fit_series(pdf, 12)
     fut = out[out.kind == "forecast"].reset_index(drop=True)
     expected = [100 + 5 * (36 + i) + (50 if m.month == 12 else 0)
                 for i, m in enumerate(pd.date_range("2023-01-31", periods=12, freq="ME"))]
@@ -151,3 +152,10 @@ def test_reconciliation_flags_differences(spark):
     got = {r.measure_name: r.status for r in md.bi_report_reconciliation(star, published).collect()}
     assert got["Total Sales"] == "match" and got["Total Quantity"] == "mismatch"
     assert got["Returns"] == "not computed" and got["Total Orders"] == "not published"
+
+
+def test_forecast_returns_every_month_of_sales(spark, sample_dir):
+    star = read_star(spark, sample_dir)
+    actual = md.monthly_sales_forecast(star).where("series = 'All' AND kind = 'actual'").agg(F.count("*"), F.sum("sales")).first()
+    trend = ov.monthly_sales_trend(star).agg(F.count("*"), F.sum("total_sales")).first()
+    assert tuple(actual) == tuple(trend)

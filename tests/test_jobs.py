@@ -13,6 +13,7 @@ from starlens.plans import catalog as ct
 from starlens.plans import entity_reports as er
 from starlens.plans import jobs as jb
 from starlens.plans import overview as ov
+from starlens.sources.delimited import write_delimited
 from starlens.sources.star import MissingColumnsError, SalesStar
 from starlens.sources.tables import write_partitions
 from tests.star_fixture import AS_OF, fixture_star
@@ -140,3 +141,19 @@ def test_catalog_csv_quarantines_malformed_lines(spark, tmp_path):
     loaded = ct.product_catalog_csv_load(spark, str(folder), str(tmp_path / "t"), str(tmp_path / "q"))
     assert [r.product_key for r in loaded.collect()] == [1]
     assert spark.read.parquet(str(tmp_path / "q")).count() == 2
+
+
+def test_catalog_merges_add_up_over_calls(spark, sample_dir, tmp_path):
+    products = spark.read.parquet(os.path.join(sample_dir, "dim_products.parquet"))
+    halves = [products.where(F.col("product_key") % 2 == i) for i in range(2)]
+    whole = ct.merge_catalog(None, products)
+    for order in ([0, 1, 1], [1, 0, 0]):
+        path = str(tmp_path / f"catalog{order[0]}")
+        for i in order:
+            out = ct.product_catalog_upsert(spark, path, [halves[i]])
+        _same(out, whole)
+
+
+def test_empty_export_has_its_header(spark, tmp_path):
+    write_delimited(spark.createDataFrame([], "a int, b string"), str(tmp_path / "empty"))
+    assert [r.value for r in spark.read.text(str(tmp_path / "empty")).collect()] == ["a,b"]
