@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
-from starlens.llm.words import hash_words, shingles
+from starlens.llm.words import hash_words, in_slices, shingles
 
 FEATURES = ("words", "word_length", "repeated_words", "repeated_windows", "doubled_words", "symbols",
             "exclamations", "capitals", "digits", "marks", "lines")
@@ -40,6 +40,10 @@ def _repeated(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 @arrow_udf(ArrayType(DoubleType()))
 def features(texts: pa.Array) -> pa.Array:
     """``FEATURES`` of each whole text; shares of bytes are scaled so that 5 % counts as 1 and more as little more."""
+    return in_slices(texts, _features)
+
+
+def _features(texts: pa.Array) -> pa.Array:
     texts = pc.fill_null(texts, "")
     bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]

@@ -17,7 +17,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType, StringType
 
 from starlens.llm.jaccard_join import similar_groups
-from starlens.llm.words import ALPHANUMERIC, hash_words, mix, sets
+from starlens.llm.words import ALPHANUMERIC, hash_words, in_slices, mix, sets
 
 #: Common words of English, German, French and Spanish after which a signature starts.
 ANCHORS = """
@@ -63,7 +63,8 @@ def spot_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 @arrow_udf(StringType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """A text's signatures as 8 hex digits each, ascending. Null and blank texts have an empty one."""
-    return pa.array([np.unique(x >> np.uint64(32)).astype(">u4").tobytes().hex() for x in spot_sets(texts)], pa.string())
+    return in_slices(texts, lambda part: pa.array(
+        [np.unique(x >> np.uint64(32)).astype(">u4").tobytes().hex() for x in spot_sets(part)], pa.string()))
 
 
 def _likeness(one: str, other: str) -> float:

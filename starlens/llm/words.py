@@ -7,7 +7,7 @@ builds a Python string per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             start = stop
 
 
+def in_slices(texts: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``compute`` of all texts, a bounded part of them at a time."""
+    parts = [compute(x.column(0)) for x in slices(iter([pa.record_batch([texts], names=["text"])]))]
+    return pa.concat_arrays(parts) if parts else compute(texts)
+
+
 def hash_words(texts: pa.Array, inside: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and where each text's words begin (one more entry than texts).
 
