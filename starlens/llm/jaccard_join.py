@@ -288,7 +288,7 @@ def _groups(texts: DataFrame, profile: DataFrame, of: Sets, percent: int, parts:
         found = materialize(_links(near, texts, profile, of, percent))
         tried, links = tried.union(near), links.union(found)
         groups = components(links)
-        if found.count() * 100 <= near.count():  # what is left mostly differs: compare all of it
+        if found.count() * 20 <= near.count():  # what is left mostly differs: compare all of it
             break
     left = _mixed(runs, groups)
     x, y = left.alias("x"), left.alias("y")
