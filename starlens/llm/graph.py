@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from starlens.sources.checkpoints import materialize
 
 
+#: Links that one task of a step works on, beyond the least number of tasks.
+LINKS_PER_TASK = 250_000
+LEAST_TASKS = 8
+
+
 def _signature(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
 
@@ -18,18 +23,21 @@ def components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: hang each node's larger neighbours on its
     smallest one, then its smaller neighbours. Every step is an aggregate and a join over
     the edges, so neither a component nor a busy node's neighbours ever meet in one task.
+    The steps of a short list run as few tasks, and those of a long one as many as it needs.
     Self-links, repeated links and nulls are ignored. No edges give no rows.
     """
+    tasks = LEAST_TASKS + edges.count() // LINKS_PER_TASK
     edges = (edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    edges = materialize(edges)
+    edges = materialize(edges.coalesce(tasks))
     before = _signature(edges)
     while before[0]:
         ways = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = ways.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = ways.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = ways.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).coalesce(tasks)
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = materialize(small.union(least.select("u", F.col("m").alias("v"))).distinct())
+        stars = small.union(least.select("u", F.col("m").alias("v"))).coalesce(tasks)
+        edges = materialize(stars.distinct().coalesce(tasks))
         after = _signature(edges)
         if after == before:
             break

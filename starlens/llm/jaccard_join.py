@@ -272,6 +272,11 @@ def _proposals(left: DataFrame, turn: int, each: int = 4) -> DataFrame:
             .select(F.least("p.node", "p.near").alias("u"), F.greatest("p.node", "p.near").alias("v")).distinct())
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups that ``links`` make of earlier ones; each text's link to its root stands for its older links."""
+    return components(groups.select(F.col("node").alias("u"), F.col("root").alias("v")).union(links))
+
+
 def _groups(texts: DataFrame, profile: DataFrame, of: Sets, percent: int, parts: int) -> DataFrame:
     ranks = texts.sparkSession.sparkContext.broadcast(_ranks(profile))
     packed = texts.select("node", "text").mapInArrow(
@@ -280,14 +285,12 @@ def _groups(texts: DataFrame, profile: DataFrame, of: Sets, percent: int, parts:
     runs = stored(packed.groupBy("part").applyInArrow(
         lambda table: _runs(table, percent), "run long, node long, size long, place long, near long"))
     pairs = runs.where("near <> node").select(F.least("near", "node").alias("u"), F.greatest("near", "node").alias("v")).distinct()
-    links = materialize(_links(pairs, texts, profile, of, percent))
-    groups, tried = components(links), pairs
+    groups, tried = components(materialize(_links(pairs, texts, profile, of, percent))), pairs
     for turn in count():
         left = _mixed(runs, groups)
         near = materialize(_proposals(left, turn).join(tried, ["u", "v"], "left_anti"))
         found = materialize(_links(near, texts, profile, of, percent))
-        tried, links = tried.union(near), links.union(found)
-        groups = components(links)
+        tried, groups = tried.union(near), _joined(groups, found)
         if found.count() * 20 <= near.count():  # what is left mostly differs: compare all of it
             break
     left = _mixed(runs, groups)
@@ -301,4 +304,4 @@ def _groups(texts: DataFrame, profile: DataFrame, of: Sets, percent: int, parts:
             & (F.col("x.size") * 100 >= F.col("y.size") * percent) & (F.col("x.place") < prefix) & (rest >= need))
     more = x.join(y, meet).select(F.least("x.node", "y.node").alias("u"), F.greatest("x.node", "y.node").alias("v")).distinct()
     found = materialize(_links(more.join(tried, ["u", "v"], "left_anti"), texts, profile, of, percent))
-    return components(links.union(found)) if found.head(1) else groups
+    return _joined(groups, found) if found.head(1) else groups
