@@ -330,7 +330,10 @@ def repeated_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_amount_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    return qa.line_amount_mismatches(_star(spark, folder))
+    """The breaking lines; their count goes to the table ``line_amount_mismatch_count`` of the work folder."""
+    rows = qa.line_amount_mismatches(_star(spark, folder))
+    replace_table(rows.agg(F.count(F.lit(1)).alias("breaking_lines")), _out(spark, folder, "line_amount_mismatch_count"))
+    return rows
 
 
 # Estimates, baskets and models.

@@ -52,6 +52,15 @@ def matched_key(lines: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return lines.join(keys, lines[key] == keys["_group_key"], "left")
 
 
+def per_matched_key(lines: DataFrame, dim: DataFrame, key: str, measures: dict[str, tuple], by: Sequence[str] = ()) -> DataFrame:
+    """Measures per ``_group_key`` (and ``by``), where each is a minimum, maximum or sum: ``{name: (function, column)}``.
+
+    Lines are added up by their own key first, so the join moves one row per key, not the lines.
+    """
+    own = lines.groupBy(key, *by).agg(*[f(c).alias(name) for name, (f, c) in measures.items()])
+    return matched_key(own, dim, key).groupBy("_group_key", *by).agg(*[f(name).alias(name) for name, (f, _) in measures.items()])
+
+
 def attach_groups(per_key: DataFrame, groups: DataFrame, key: str, sums: Sequence[str]) -> DataFrame:
     """Join per-key measures to the dimension's groups (one row per distinct group).
 
@@ -78,18 +87,20 @@ def customer_report_from_lines(lines: DataFrame, customers: DataFrame, as_of: dt
     """
     on = as_date(as_of)
     extra = list(extra_groups)
-    measures = [
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-        F.sum("sales_amount").alias("total_sales"),
-    ]
-    if not lean:
-        measures += [
+    measures = {
+        "first_order_date": (F.min, "order_date"),
+        "last_order_date": (F.max, "order_date"),
+        "total_sales": (F.sum, "sales_amount"),
+    }
+    if lean:
+        per_key = per_matched_key(lines, customers, "customer_key", measures)
+    else:
+        per_key = matched_key(lines, customers, "customer_key").groupBy("_group_key").agg(
+            *[f(c).alias(name) for name, (f, c) in measures.items()],
             F.count_distinct("order_number").alias("total_orders"),
             F.sum("quantity").alias("total_quantity"),
             F.count_distinct("product_key").alias("total_products"),
-        ]
-    per_key = matched_key(lines, customers, "customer_key").groupBy("_group_key").agg(*measures)
+        )
     groups = customers.select(
         "customer_key", "customer_number",
         full_name("first_name", "last_name").alias("customer_name"),
@@ -134,19 +145,21 @@ def product_report_from_lines(lines: DataFrame, products: DataFrame, as_of: dt.d
     """Product report over given dated, rounded lines (``lean`` as for customers)."""
     on = as_date(as_of)
     unit_price = per_unit_money("sales_amount", "quantity")
-    measures = [
-        F.min("order_date").alias("first_sale_date"),
-        F.max("order_date").alias("last_sale_date"),
-        F.sum("sales_amount").alias("total_sales"),
-    ]
-    if not lean:
-        measures += [
+    measures = {
+        "first_sale_date": (F.min, "order_date"),
+        "last_sale_date": (F.max, "order_date"),
+        "total_sales": (F.sum, "sales_amount"),
+    }
+    if lean:
+        per_key = per_matched_key(lines, products, "product_key", measures)
+    else:
+        per_key = matched_key(lines, products, "product_key").groupBy("_group_key").agg(
+            *[f(c).alias(name) for name, (f, c) in measures.items()],
             F.count_distinct("order_number").alias("total_orders"),
             F.sum("quantity").alias("total_quantity"),
             F.count_distinct("customer_key").alias("total_customers"),
             F.avg(unit_price).cast(MONEY).alias("avg_selling_price"),
-        ]
-    per_key = matched_key(lines, products, "product_key").groupBy("_group_key").agg(*measures)
+        )
     groups = products.select(
         "product_key", "product_name", "category", "subcategory", F.col("cost").cast(MONEY).alias("cost"),
     ).groupBy(*PRODUCT_GROUP).agg(F.count(F.lit(1)).alias("_copies"))

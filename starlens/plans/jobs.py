@@ -7,9 +7,9 @@ read back from storage, so the caller sees exactly what was published.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,15 @@ from starlens.sources.star import (
     SalesStar,
     dated_lines,
 )
-from starlens.sources.tables import has_partition, read_table, replace_table, write_partitions
+from starlens.sources.tables import (
+    has_partition,
+    kept,
+    partition_path,
+    read_table,
+    replace_partition,
+    replace_table,
+    write_partitions,
+)
 
 TYPED_LINE_COLUMNS = ["order_number", "customer_key", "product_key", "order_date",
                       "sales_amount", "quantity", "price"]
@@ -77,16 +85,12 @@ ALL_REPORTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def _pinned(star: SalesStar) -> tuple[SalesStar, list[DataFrame]]:
-    """The star with each table read once and kept for the run (spilling to disk).
-
-    Only the columns the reports read are kept, so the fact's other columns are never
-    read or stored.
-    """
-    tables = [star.sales.select(*FACT_REQUIRED), star.customers.select(*CUSTOMERS_REQUIRED),
-              star.products.select(*PRODUCTS_REQUIRED)]
-    kept = [t.persist(StorageLevel.MEMORY_AND_DISK) for t in tables]
-    return SalesStar(*kept), kept
+@contextmanager
+def _pinned(star: SalesStar) -> Iterator[SalesStar]:
+    """The star as it is now, with only the columns the reports read, for a ``with`` block."""
+    with kept(star.sales.select(*FACT_REQUIRED), star.customers.select(*CUSTOMERS_REQUIRED),
+              star.products.select(*PRODUCTS_REQUIRED)) as tables:
+        yield SalesStar(*tables)
 
 
 def _written(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -100,30 +104,27 @@ def overview_analysis_job(star: SalesStar, out_root: str, as_of: dt.date | str,
     The inputs are read once and kept for the run, so all twelve see the same state.
     A rerun replaces every table. Returns (report_name, row_count) per table.
     """
-    pinned, kept = _pinned(star)
-    try:
-        counts = []
+    counts = []
+    with _pinned(star) as pinned:
         for name, build in OVERVIEW_REPORTS.items():
             table = replace_table(build(pinned, as_of, n), f"{out_root.rstrip('/')}/{name}")
             counts.append((name, table.count()))
-    finally:
-        for t in kept:
-            t.unpersist()
     return _written(star.sales.sparkSession, counts)
 
 
-def _snapshot_rows(df: DataFrame, as_of: dt.date | str) -> DataFrame:
-    return df.select(as_date(as_of).alias("snapshot_date"), *df.columns)
+def _day(spark: SparkSession, as_of: dt.date | str) -> dt.date:
+    return spark.range(1).select(as_date(as_of).alias("d")).first()["d"]
 
 
 def report_snapshot_job(report: DataFrame, path: str, as_of: dt.date | str) -> DataFrame:
     """Write a report as the ``snapshot_date=as_of`` partition of the table at ``path``.
 
-    Writing an existing as_of replaces only that snapshot. Returns the snapshot's rows.
+    Writing an existing as_of replaces only that snapshot, also by a report without rows.
+    Returns the snapshot's rows.
     """
     spark = report.sparkSession
-    write_partitions(_snapshot_rows(report, as_of), path, "snapshot_date")
-    day = as_date(as_of)
+    day = _day(spark, as_of)
+    replace_partition(report, path, "snapshot_date", day)
     table = spark.read.parquet(path)
     return table.where(F.col("snapshot_date") == day).select("snapshot_date", *report.columns)
 
@@ -138,33 +139,41 @@ def product_report_job(star: SalesStar, path: str, as_of: dt.date | str) -> Data
     return report_snapshot_job(er.product_report(star, as_of), path, as_of)
 
 
+def _fingerprint(star: SalesStar) -> str:
+    """Row count and hash sum of each table: equal for equal rows in any order."""
+    sums = []
+    for table in (star.sales, star.customers, star.products):
+        rows = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
+        sums += table.agg(F.count(F.lit(1)), rows).first()
+    return "/".join(map(str, sums))
+
+
 def report_snapshot_refresh(star: SalesStar, out_root: str, as_of: dt.date | str, n: int = 10) -> DataFrame:
     """Write all fourteen reports under the snapshot ``as_of``, resuming an interrupted run.
 
-    Each report is a table ``{out_root}/{report}`` partitioned by snapshot_date. A
-    report whose partition for as_of is already committed is kept as it is; the others
-    are written. When all fourteen exist, a row for as_of is written to
-    ``{out_root}/_complete``, which is what readers check before trusting a snapshot.
-    Snapshots of other dates are never touched.
+    Each report is a table ``{out_root}/{report}`` partitioned by snapshot_date. Beside it,
+    ``{out_root}/_inputs/{report}`` tells the inputs and ``n`` that a partition was made
+    from: a report made from the same ones is kept as it is, and any other is written anew.
+    When all fourteen exist, a row for as_of is written to ``{out_root}/_complete``, which
+    is what readers check before trusting a snapshot. Snapshots of other dates are never
+    touched.
     """
     spark = star.sales.sparkSession
-    day = as_date(as_of)
-    day_value = spark.range(1).select(day.alias("d")).first()["d"]
+    day = _day(spark, as_of)
     root = out_root.rstrip("/")
-    pinned, kept = _pinned(star)
-    try:
+    with _pinned(star) as pinned:
+        inputs = f"{_fingerprint(pinned)}/{n}"
+        note = spark.createDataFrame([(day, inputs)], "snapshot_date date, inputs string").coalesce(1)
         for name, build in ALL_REPORTS.items():
-            path = f"{root}/{name}"
-            if not has_partition(spark, path, "snapshot_date", day_value):
-                write_partitions(_snapshot_rows(build(pinned, as_of, n), as_of), path, "snapshot_date")
-    finally:
-        for t in kept:
-            t.unpersist()
+            made_from = read_table(spark, partition_path(f"{root}/_inputs/{name}", "snapshot_date", day))
+            if made_from is None or made_from.first()["inputs"] != inputs:
+                replace_partition(build(pinned, as_of, n), f"{root}/{name}", "snapshot_date", day)
+                write_partitions(note, f"{root}/_inputs/{name}", "snapshot_date")
     counts = []
     for name in ALL_REPORTS:
         table = spark.read.parquet(f"{root}/{name}").where(F.col("snapshot_date") == day)
         counts.append((name, table.count()))
-    marker = spark.createDataFrame([(day_value, len(counts))], "snapshot_date date, outputs int")
+    marker = spark.createDataFrame([(day, len(counts))], "snapshot_date date, outputs int")
     write_partitions(marker, f"{root}/_complete", "snapshot_date")
     return _written(spark, counts)
 
@@ -192,33 +201,26 @@ def incremental_sales_load(star: SalesStar, table_path: str, until: dt.datetime
     """Append fact lines loaded after the stored mark and at most ``until``.
 
     Lines are converted as in ``star_schema_load`` and written as the partition
-    ``load_until=until``. The mark is the greatest committed partition value, so the
-    lines and the mark are committed together: a run that stops before its commit
-    changes neither, and repeating a run with the same ``until`` adds nothing (its
-    window after the mark is empty, or it rewrites its own uncommitted partition).
-    Returns the whole table.
+    ``load_until=until``, with one row of nulls that keeps the mark where no line is new.
+    The mark is the greatest committed partition value, so the lines and the mark are
+    committed together: a run that stops before its commit changes neither, and a run
+    with an ``until`` up to the mark adds nothing. Returns the lines of the whole table.
     """
     spark = star.sales.sparkSession
     mark = load_mark(spark, table_path)
     # The mark is kept as microseconds since the epoch, a partition value that reads
     # back as a plain bigint whatever the session time zone.
-    upper = F.unix_micros(F.lit(until).cast("timestamp"))
-    micros = F.unix_micros("loaded_at")
-    window = micros <= upper
-    if mark is not None:
-        window = window & (micros > F.lit(mark))
-    with_time = star.sales.where(window & F.col("order_date").isNotNull())
-    rows = with_time.select(
-        *[F.col(c).cast(FACT_REQUIRED[c]).alias(c) for c in ("order_number", "customer_key", "product_key",
-                                                             "order_date")],
-        *[F.col(c).cast("decimal(18,2)").alias(c) for c in ("sales_amount", "quantity", "price")],
-        "loaded_at", upper.alias("load_until"),
-    )
-    write_partitions(rows, table_path, "load_until")
-    table = read_table(spark, table_path)
-    if table is None:
-        return spark.createDataFrame([], LOADED_SCHEMA)
-    return table.select(*LOADED_COLUMNS)
+    upper = spark.range(1).select(F.unix_micros(F.lit(until).cast("timestamp"))).first()[0]
+    if mark is None or upper > mark:
+        window = F.col("loaded_at") <= F.timestamp_micros(F.lit(upper))
+        if mark is not None:
+            window = window & (F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
+        new = star.sales.where(window & F.col("order_date").isNotNull())
+        types = dict(c.split(" ") for c in LOADED_SCHEMA.split(", "))
+        lines = new.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
+        end = spark.range(1).select(*[F.lit(None).cast(t).alias(c) for c, t in types.items()])
+        write_partitions(lines.union(end).withColumn("load_until", F.lit(upper).cast("bigint")), table_path, "load_until")
+    return read_table(spark, table_path).where(F.col("order_date").isNotNull()).select(*LOADED_COLUMNS)
 
 
 REPORT_CSV_SCHEMA = (

@@ -22,7 +22,7 @@ from starlens.plans.entity_reports import (
     PRODUCT_GROUP,
     attach_groups,
     customer_report_from_lines,
-    matched_key,
+    per_matched_key,
     product_report_from_lines,
 )
 from starlens.sources.star import SalesStar, dated_lines
@@ -115,7 +115,8 @@ def product_segment_by_category(star: SalesStar, as_of: dt.date | str | None = N
 
 def _migration(before: DataFrame, after: DataFrame, keys: Sequence[str], segment: str,
                count_col: str) -> DataFrame:
-    prior = before.select(*[F.col(k).alias(f"_from_{k}") for k in keys], F.col(segment).alias("from_segment"))
+    # Rows that differ only beyond the keys count as one earlier row, of the first segment by name.
+    prior = before.groupBy(*[F.col(k).alias(f"_from_{k}") for k in keys]).agg(F.min(segment).alias("from_segment"))
     cond = [after[k].eqNullSafe(prior[f"_from_{k}"]) for k in keys]
     moved = after.join(prior, cond, "left")
     return moved.groupBy("from_segment", F.col(segment).alias("to_segment")).agg(
@@ -137,16 +138,16 @@ def states_at(lines: DataFrame, dim: DataFrame, key: str, days: Sequence[dt.date
     measures (first date, last date, sales).
     """
     first, last, sales = names
-    measures = []
+    measures = {}
     for i, d in enumerate(days):
         upto = F.col("order_date") <= F.lit(d)
-        measures += [
-            F.min(F.when(upto, F.col("order_date"))).alias(f"_f{i}"),
-            F.max(F.when(upto, F.col("order_date"))).alias(f"_l{i}"),
-            F.sum(F.when(upto, F.col("sales_amount"))).alias(f"_s{i}"),
-        ]
+        measures |= {
+            f"_f{i}": (F.min, F.when(upto, F.col("order_date"))),
+            f"_l{i}": (F.max, F.when(upto, F.col("order_date"))),
+            f"_s{i}": (F.sum, F.when(upto, F.col("sales_amount"))),
+        }
     upto_last = lines.where(F.col("order_date") <= F.lit(max(days)))
-    per_key = matched_key(upto_last, dim, key).groupBy("_group_key").agg(*measures)
+    per_key = per_matched_key(upto_last, dim, key, measures)
     stacked = F.array(*[
         F.struct(F.lit(d).alias("_day"), F.col(f"_f{i}").alias(first), F.col(f"_l{i}").alias(last),
                  F.col(f"_s{i}").alias(sales))
@@ -216,13 +217,10 @@ def month_end_states(lines: DataFrame, dim: DataFrame, key: str, first_month: dt
     first_end = month_end(as_date(first_month))
     last_end = month_end(as_date(last_month))
     bucket = F.greatest(month_end("order_date"), first_end)
-    per_month = matched_key(lines.where(F.col("order_date") <= last_end), dim, key).groupBy(
-        "_group_key", bucket.alias("month_end")
-    ).agg(
-        F.min("order_date").alias("m_first"),
-        F.max("order_date").alias("m_last"),
-        F.sum("sales_amount").alias("m_sales"),
-    )
+    per_month = per_matched_key(
+        lines.where(F.col("order_date") <= last_end).withColumn("month_end", bucket), dim, key,
+        {"m_first": (F.min, "order_date"), "m_last": (F.max, "order_date"), "m_sales": (F.sum, "sales_amount")},
+        by=["month_end"])
     by_month = Window.partitionBy("_group_key").orderBy("month_end")
     stop = F.coalesce(F.add_months(F.trunc("_following", "month"), -1), F.trunc(last_end, "month"))
     spread = per_month.withColumn("_following", F.lead("month_end").over(by_month)).select(

@@ -153,10 +153,8 @@ def late_arrival_report(star: SalesStar, late_days: int = 30) -> DataFrame:
 
 def category_monthly_sales(star: SalesStar) -> DataFrame:
     """Sales, quantity and distinct orders per (month, product category)."""
-    per_key = dated_lines(star).groupBy(
-        "product_key", month_end("order_date").alias("month_end"), "order_number"
-    ).agg(F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"))
-    return with_products(per_key, star.products, ["category"]).groupBy("month_end", "category").agg(
+    lines = with_products(dated_lines(star), star.products, ["category"])
+    return lines.groupBy(month_end("order_date").alias("month_end"), "category").agg(
         _sum_money("sales_amount").alias("total_sales"),
         _sum_money("quantity").alias("total_quantity"),
         F.count_distinct("order_number").alias("total_orders"),

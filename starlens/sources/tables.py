@@ -8,8 +8,15 @@ written partition.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starlens.sources.checkpoints import work_folder
 
 FORMAT = "parquet"
 
@@ -27,9 +34,35 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).format(FORMAT).save(path))
 
 
-def append_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Add ``df``'s partitions to ``path`` (same as ``write_partitions``; named for intent)."""
-    write_partitions(df, path, partition_col)
+@contextmanager
+def kept(*tables: DataFrame) -> Iterator[list[DataFrame]]:
+    """The tables as they are now, written once to the shared work folder for a ``with`` block.
+
+    Every read in the block sees the same rows, whichever executors are lost. The copies
+    are removed at the end of the block.
+    """
+    spark = tables[0].sparkSession
+    folder = work_folder(spark, "kept", uuid4().hex)
+    try:
+        for i, table in enumerate(tables):
+            table.write.format(FORMAT).save(f"{folder}/{i}")
+        yield [spark.read.schema(t.schema).format(FORMAT).load(f"{folder}/{i}") for i, t in enumerate(tables)]
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def replace_partition(df: DataFrame, path: str, column: str, value: object) -> None:
+    """Write ``df`` as the partition ``column=value`` of ``path``, also when it has no rows.
+
+    The rows are computed before the partition is touched, so a failure in them leaves the
+    earlier partition as it was.
+    """
+    with kept(df) as (rows,):
+        if rows.isEmpty():
+            rows.write.mode("overwrite").format(FORMAT).save(partition_path(path, column, value))
+        else:
+            write_partitions(rows.withColumn(column, F.lit(value)), path, column)
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:

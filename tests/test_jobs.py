@@ -15,7 +15,6 @@ from starlens.plans import jobs as jb
 from starlens.plans import overview as ov
 from starlens.sources.delimited import write_delimited
 from starlens.sources.star import MissingColumnsError, SalesStar
-from starlens.sources.tables import write_partitions
 from tests.star_fixture import AS_OF, fixture_star
 
 D1, D2 = dt.date(2025, 2, 28), dt.date(2025, 6, 30)
@@ -51,16 +50,54 @@ def test_snapshot_rerun_replaces_only_its_date(spark, tmp_path):
         == {D1: 7, D2: 7}
 
 
-def test_snapshot_refresh_resumes_an_interrupted_run(spark, tmp_path):
+def test_snapshot_refresh_follows_its_inputs_and_parameters(spark, tmp_path, monkeypatch):
+    few = ("top_products", "customer_report", "monthly_sales_trend")
+    monkeypatch.setattr(jb, "ALL_REPORTS", {name: jb.ALL_REPORTS[name] for name in few})
+    star, root = fixture_star(spark), str(tmp_path)
+    count = lambda rows: {r.report_name: r.row_count for r in rows.collect()}
+    assert count(jb.report_snapshot_refresh(star, root, AS_OF))["top_products"] > 2
+    assert count(jb.report_snapshot_refresh(star, root, AS_OF, n=2))["top_products"] == 2
+    empty = count(jb.report_snapshot_refresh(star.where_sales(F.lit(False)), root, AS_OF, n=2))
+    assert empty["top_products"] == empty["customer_report"] == empty["monthly_sales_trend"] == 0
+
+
+def test_report_job_replaces_a_snapshot_by_an_empty_one(spark, tmp_path):
+    star, path = fixture_star(spark), str(tmp_path / "products")
+    assert jb.product_report_job(star, path, D1).count() > 0
+    other = jb.product_report_job(star, path, D2).count()
+    assert jb.product_report_job(star.where_sales(F.lit(False)), path, D1).count() == 0
+    assert spark.read.parquet(path).count() == other
+
+
+def test_incremental_load_moves_its_mark_without_new_lines(spark, tmp_path, odd_dir):
+    star, table = read_star(spark, odd_dir), str(tmp_path / "inc")
+    assert jb.incremental_sales_load(star, table, dt.datetime(1990, 1, 1)).count() == 0
+    before = jb.load_mark(spark, table)
+    jb.incremental_sales_load(star, table, dt.datetime(1991, 1, 1))
+    assert jb.load_mark(spark, table) > before
+
+
+def test_summaries_join_customers_after_adding_up_lines(spark):
+    star = fixture_star(spark)
+    lean = er.customer_report_from_lines(ov.dated_lines(star), star.customers, AS_OF, lean=True, tiles=False)
+    plan = lean._jdf.queryExecution().optimizedPlan().toString()
+    # Plans print from the result down to the scans: an aggregate stands below the last join.
+    assert "Aggregate [customer_key" in plan[plan.rindex("Join LeftOuter"):]
+
+
+def test_snapshot_refresh_resumes_an_interrupted_run(spark, tmp_path, monkeypatch):
     star = fixture_star(spark)
     full = jb.report_snapshot_refresh(star, str(tmp_path / "clean"), AS_OF)
     root = str(tmp_path / "resumed")
     # Interrupted run: only the first three outputs were committed.
-    for name in list(jb.ALL_REPORTS)[:3]:
-        df = jb.ALL_REPORTS[name](star, AS_OF, 10)
-        write_partitions(df.select(F.lit(AS_OF).alias("snapshot_date"), *df.columns), f"{root}/{name}", "snapshot_date")
+    done, fourth = list(jb.ALL_REPORTS)[:3], list(jb.ALL_REPORTS)[3]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setitem(jb.ALL_REPORTS, fourth, lambda star, as_of, n: 1 / 0)
+        jb.report_snapshot_refresh(star, root, AS_OF)
     assert not jb.snapshot_is_complete(spark, root, AS_OF)
+    files = {name: sorted(spark.read.parquet(f"{root}/{name}").inputFiles()) for name in done}
     resumed = jb.report_snapshot_refresh(star, root, AS_OF)
+    assert files == {name: sorted(spark.read.parquet(f"{root}/{name}").inputFiles()) for name in done}
     assert jb.snapshot_is_complete(spark, root, AS_OF)
     _same(full, resumed)
     for name in jb.ALL_REPORTS:
