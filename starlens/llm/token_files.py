@@ -40,7 +40,8 @@ class PieceEncoder:
 
     Such a tokenizer first splits a text by kinds of characters: a word never joins the space,
     line end or mark after it. Texts are cut at such places, the tokenizer encodes the pieces
-    that a worker has not met, and a text's ids are those of its pieces.
+    that a worker has not met, and a text's ids are those of its pieces. A run of white space
+    is split by what follows it, so only a single line end is cut off from the next word.
     """
 
     def __init__(self, path: str):
@@ -81,8 +82,10 @@ class PieceEncoder:
         solid = kind >= LETTER
         solid[1:] |= (data[1:] >= 0x80) & (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)  # two-byte letters
         here, last = kind[1:], kind[:-1]
+        single = last == LINE
+        single[1:] &= solid[:-2]
         cut = np.zeros(n + 1, bool)
-        cut[1:n] = (((here == SPACE) | (here == LINE)) & solid[:-1] | (last == LINE) & (here >= LETTER)
+        cut[1:n] = (((here == SPACE) | (here == LINE)) & solid[:-1] | single & (here >= LETTER)
                     | (last == LETTER) & (here == MARK) | (last == MARK) & (here == LETTER))
         cut[offsets] = True
         bounds = np.flatnonzero(cut)

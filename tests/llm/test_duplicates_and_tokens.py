@@ -95,7 +95,8 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = ["a  b   c é é　 x  \n\n y <|endoftext|> z's it's 12 3", None, "", " ", "x" * 3000 + " " * 90 + "\t y", "Don't!!Stop", "a  b  c"]
+    texts = ["a  b   c é é　 x  \n\n y <|endoftext|> z's it's 12 3", None, "", " ", "x" * 3000 + " " * 90 + "\t y", "Don't!!Stop", "a  b  c",
+             "a\n\nb", "end.\n\nNext", "a\r\nb", "a \nb", "\nb", "a\nb\n"]
     write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path / "ids"), path)
     got, start = sorted(read_token_files(spark.read.parquet(str(tmp_path / "ids"))).collect()), 0
     for row, text in zip(got, texts, strict=True):
