@@ -1,11 +1,12 @@
 """Quality rules: plain limits on a text's words, then outliers among texts of its kind.
 
 Five statistics of each text, transformed to spread evenly, are compared with those of the
-texts of the same language and source. Their centre and covariance come from the three
-quarters of texts that lie closest together (the minimum covariance determinant), found in
-a few steps of distances and new estimates, so outliers do not hide themselves. A text
-whose Mahalanobis distance is beyond ``LIMIT`` is rejected. Everything is built from Spark
-SQL functions.
+texts of the same language and source. Their centre and covariance come from the half of
+texts that lie closest together (the minimum covariance determinant), found in a few steps
+of distances and new estimates, so outliers do not hide themselves while they are fewer than
+the others. Small groups say little of what is usual, so their centre is drawn towards that
+of their language, and a rare language's towards that of all texts. A text whose Mahalanobis
+distance is beyond ``LIMIT`` is rejected. Everything is built from Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ SPACES = r"[\x20\x09-\x0D]+"
 STATISTICS = ("word_length", "symbols", "repeats", "lines", "exclamations")
 #: Spread that each statistic has at least, so that a text is no outlier for a trifle.
 LEAST_SPREAD = (0.12, 0.25, 0.12, 0.15, 0.25)
-#: Rows that the least spread counts as in a group's covariance.
+#: Rows that the least spread counts as in a group's covariance, and the language's centre in the group's.
 PRIOR_ROWS = 20
+#: Makes up for the closest half of a group spreading less than all of it.
+WIDEN = 2.6
 #: Squared distance of a rejected text: one in 10 ** 9 of normally spread ones is beyond it.
 LIMIT = 50.0
 
@@ -86,12 +89,22 @@ def _distance(x: Column, group: Column) -> Column:
     return sum((y * y for y in solved), F.lit(0.0))
 
 
-def _estimate(rows: DataFrame, widen: float) -> DataFrame:
-    """Centre and Cholesky factor of the covariance of ``x`` by ``lang, source``."""
+def _drawn(own: Column, n: Column, usual: Column) -> Column:
+    """The centre ``own`` of ``n`` rows, drawn towards ``usual`` as if that were ``PRIOR_ROWS`` more."""
+    return F.zip_with(own, usual, lambda x, y: (n * x + PRIOR_ROWS * y) / (n + PRIOR_ROWS))
+
+
+def _medians(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("n"), F.array(*(
+        F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(len(STATISTICS)))).alias("middle"))
+
+
+def _estimate(rows: DataFrame, usual: DataFrame, widen: float) -> DataFrame:
+    """Centre and Cholesky factor of the covariance of ``x`` by ``lang, source``. Null vectors do not count."""
     k = range(len(STATISTICS))
     sums = rows.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.avg(F.col("x")[i]).alias(f"m{i}") for i in k),
-        *(F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"s{i}_{j}") for i in k for j in range(i + 1)))
+        F.count("x").alias("n"), *(F.coalesce(F.avg(F.col("x")[i]), F.lit(0.0)).alias(f"m{i}") for i in k),
+        *(F.coalesce(F.sum(F.col("x")[i] * F.col("x")[j]), F.lit(0.0)).alias(f"s{i}_{j}") for i in k for j in range(i + 1)))
     for i in k:
         for j in range(i + 1):
             value = (F.col(f"s{i}_{j}") - F.col("n") * F.col(f"m{i}") * F.col(f"m{j}")) * widen
@@ -102,22 +115,24 @@ def _estimate(rows: DataFrame, widen: float) -> DataFrame:
                 value = value - F.col(f"l{i}_{h}") * F.col(f"l{j}_{h}")
             value = F.sqrt(F.greatest(value, F.lit(1e-9))) if i == j else value / F.col(f"l{j}_{j}")
             sums = sums.withColumn(f"l{i}_{j}", value)
-    return sums.select("lang", "source", F.struct(
-        F.array(*(f"m{i}" for i in k)).alias("centre"), F.array(*(f"l{i}_{j}" for i in k for j in range(i + 1))).alias("factor")).alias("group"))
+    return sums.join(F.broadcast(usual), "lang").select("lang", "source", F.struct(
+        _drawn(F.array(*(f"m{i}" for i in k)), F.col("n"), F.col("usual")).alias("centre"), F.array(*(f"l{i}_{j}" for i in k for j in range(i + 1))).alias("factor")).alias("group"))
 
 
-def robust_groups(rows: DataFrame, steps: int = 3, share: float = 0.75) -> DataFrame:
+def robust_groups(rows: DataFrame, steps: int = 3, share: float = 0.5) -> DataFrame:
     """``lang, source`` (nulls as ''), and ``group``, the estimate from the closest ``share`` of their rows."""
     rows = materialize(rows.where("NOT stats.base_failed").select(*_kind(), F.col("stats.x").alias("x")))
-    middle = rows.groupBy("lang", "source").agg(F.array(*(
-        F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(len(STATISTICS)))).alias("centre"))
+    everywhere = _medians(rows).select(F.col("middle").alias("all"))
+    usual = materialize(_medians(rows, "lang").crossJoin(F.broadcast(everywhere)).select("lang", _drawn(F.col("middle"), F.col("n"), F.col("all")).alias("usual")))
+    middle = _medians(rows, "lang", "source").join(F.broadcast(usual), "lang").withColumn("centre", _drawn(F.col("middle"), F.col("n"), F.col("usual")))
     unit = [LEAST_SPREAD[i] if i == j else 0.0 for i in range(len(STATISTICS)) for j in range(i + 1)]
     groups = middle.select("lang", "source", F.struct("centre", F.array(*map(F.lit, unit)).alias("factor")).alias("group"))
     for _ in range(steps):
         apart = rows.join(groups, ["lang", "source"]).withColumn("d", _distance(F.col("x"), F.col("group"))).select("lang", "source", "x", "d")
         near = apart.groupBy("lang", "source").agg(F.percentile_approx("d", share, 1000).alias("most"))
-        # The closest three quarters spread less than all rows; 1.9 makes up for it.
-        groups = materialize(_estimate(apart.join(near, ["lang", "source"]).where("d <= most"), widen=1.9))
+        closest = apart.join(near, ["lang", "source"]).where("d <= most")
+        # In a small group an outlier can be among the closest; it must not widen the group.
+        groups = materialize(_estimate(closest.withColumn("x", F.when(F.col("d") <= LIMIT, F.col("x"))), usual, widen=WIDEN))
     return groups
 
 

@@ -74,6 +74,16 @@ def test_rules_count_exactly_and_reject_outliers_only(spark):
         assert got[doc_id].kept == (doc_id < 500 or doc_id == 505)
 
 
+def test_rules_reject_many_copies_and_outliers_of_small_groups(spark):
+    pick = random.Random(8)
+    prose = lambda: " ".join(pick.choice(["tree", "house", "a", "river", "of"]) + str(pick.randrange(60)) for _ in range(100))
+    junk = prose().replace(" ", "$$$ ")
+    rows = [(i, prose(), "en", "s1") for i in range(60)] + [(100 + i, junk, "en", "s1") for i in range(40)]
+    rows += [(200, prose(), "en", "s2"), (201, junk, "en", "s2"), (202, junk.replace("$", "#"), "en", "s2"), (203, junk, None, None)]
+    table = with_statistics(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).checkpoint()
+    assert {r.doc_id for r in judge(table).where("kept").collect()} == {*range(60), 200}
+
+
 def test_ranking_tells_held_out_texts_apart(spark):
     pick = random.Random(5)
     rows = [(i, int(i % 3 > 0), " ".join(f"w{pick.randrange(500)}" + ("" if i % 3 else pick.choice(["!!", "###"])) for _ in range(80))) for i in range(300)]
