@@ -193,16 +193,9 @@ def _learn(texts: DataFrame, symbols, model: Model) -> Model:
     return Model((start + 1) / (start + 1).sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
-def train(texts: DataFrame, symbols: Symbols, states: int = 8, first_tokens: int = 1_500_000, first_passes: int = 10, passes: int = 2) -> Model:
-    """Baum-Welch: ``first_passes`` over a sample of about ``first_tokens`` to tell the states
-    apart, then ``passes`` over all of ``text``, in passages of 256 tokens."""
-    context = texts.sparkSession.sparkContext
-    shared, model = context.broadcast(symbols), _initial(symbols, states)
-    parts = max(1, symbols.n_tokens // first_tokens)
-    sample = stored(texts.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == 0).select("text").coalesce(8))
-    if sample.head(1):
-        for _ in range(first_passes):
-            model = _learn(sample, shared, model)
+def train(texts: DataFrame, symbols: Symbols, states: int = 8, passes: int = 12) -> Model:
+    """Baum-Welch: ``passes`` over all of ``text``, in passages of 256 tokens."""
+    shared, model = texts.sparkSession.sparkContext.broadcast(symbols), _initial(symbols, states)
     for _ in range(passes if symbols.n_texts else 0):
         model = _learn(texts, shared, model)
     return model

@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starlens.llm.chat import final_messages, format_conversations, read_loss, read_turns
 from starlens.llm.licences import scan_licences
-from starlens.llm.markov import Model, forward, score_documents
+from starlens.llm.markov import Model, find_symbols, forward, score_documents, train
 from starlens.llm.mixing import mix
 from starlens.llm.outliers import judge, with_statistics
 from starlens.llm.quality_ranking import features, fit
@@ -51,6 +52,14 @@ def test_counts_of_tokens_and_a_better_score_than_single_words(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_training_reads_all_texts_of_a_large_corpus_too(spark):
+    pick = random.Random(9)
+    texts = spark.createDataFrame([(" ".join(pick.choice("abcdefgh") for _ in range(30)),) for _ in range(60)], "text string").coalesce(1)
+    symbols = find_symbols(texts)
+    small, large = (train(texts, s, states=2) for s in (symbols, replace(symbols, n_tokens=10**9)))
+    assert np.allclose(small.emit, large.emit) and np.allclose(small.move, large.move)
+
+
 def _statistics(text: str | None) -> tuple:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
