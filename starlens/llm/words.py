@@ -27,8 +27,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
-_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-_LETTER = mix(_LOWER.astype(np.uint64) + np.uint64(1))
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_LETTER = mix(LOWER.astype(np.uint64) + np.uint64(1))
+#: Values for hashes that tell A-Z from a-z.
+EXACT = mix(np.arange(1, 257, dtype=np.uint64))
 #: Letters, digits and every character beyond ASCII: words without their punctuation.
 ALPHANUMERIC = np.array([c > 127 or chr(c).isalnum() for c in range(256)])
 _SHINGLE = mix(np.arange(101, 111, dtype=np.uint64)) | np.uint64(1)
@@ -71,13 +73,13 @@ def hash_words(texts: pa.Array, inside: np.ndarray = _IS_WORD) -> tuple[np.ndarr
     return words_and_ends(texts, inside)[:2]
 
 
-def words_and_ends(texts: pa.Array, inside: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As ``hash_words``, and the last byte of each word, A-Z as a-z."""
+def locate_words(texts: pa.Array, inside: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes, the first and last byte of each word in them, and where each text's words begin."""
     texts = pc.fill_null(texts, "")
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
     first, n = int(offsets[0]), int(offsets[-1] - offsets[0])
     if not n:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.empty(0, np.uint8)
+        return np.empty(0, np.uint8), np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[first:first + n]
     offsets = offsets.astype(np.int64) - first
     inside = inside[data]
@@ -90,12 +92,24 @@ def words_and_ends(texts: pa.Array, inside: np.ndarray = _IS_WORD) -> tuple[np.n
     at = offsets[1:][full] - 1
     ends[at] = inside[at]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
-    terms = _LETTER[data]
-    terms *= _power("up", _BASE, n)[:n]
+    return data, begins, ends, np.searchsorted(begins, offsets)
+
+
+def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, letters: np.ndarray = _LETTER) -> np.ndarray:
+    """A hash of the bytes from each of ``begins`` to its end, both included; ``letters`` gives each byte's value."""
+    if not len(begins):
+        return np.empty(0, np.uint64)
+    terms = letters[data]
+    terms *= _power("up", _BASE, len(data))[:len(data)]
     head = terms[begins]
     sums = np.cumsum(terms, dtype=np.uint64, out=terms)
-    hashes = (sums[ends] - sums[begins] + head) * _power("down", pow(_BASE, -1, 2**64), n)[begins]
-    return mix(hashes), np.searchsorted(begins, offsets), _LOWER[data[ends]]
+    return mix((sums[ends] - sums[begins] + head) * _power("down", pow(_BASE, -1, 2**64), len(data))[begins])
+
+
+def words_and_ends(texts: pa.Array, inside: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``hash_words``, and the last byte of each word, A-Z as a-z."""
+    data, begins, ends, offsets = locate_words(texts, inside)
+    return hash_spans(data, begins, ends), offsets, LOWER[data[ends]]
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
