@@ -19,16 +19,20 @@ from starlens.plans import affinity as af
 from starlens.plans import approximate as ap
 from starlens.plans import breakdowns as bd
 from starlens.plans import catalog as ct
+from starlens.plans import changes as ch
+from starlens.plans import cleaning as cl
+from starlens.plans import cube as cu
 from starlens.plans import entity_reports as er
 from starlens.plans import jobs as jb
 from starlens.plans import models as md
 from starlens.plans import overview as ov
 from starlens.plans import quality as qa
+from starlens.plans import retention as rt
 from starlens.plans import segments as sg
 from starlens.plans import trends as tr
 from starlens.sources.checkpoints import work_folder
 from starlens.sources.star import SalesStar, read_star
-from starlens.sources.tables import replace_table, write_partitions
+from starlens.sources.tables import replace_table
 
 
 def latest_close(star: SalesStar) -> dt.date | None:
@@ -449,9 +453,29 @@ def monthly_segment_snapshots_job(spark: SparkSession, folder: str, first_month:
                                   last_month: str = "2025-12-01") -> DataFrame:
     """Write each month's segment rows as its own partition; a rerun replaces those months."""
     rows = sg.monthly_segment_snapshots(_star(spark, folder), first_month, last_month)
-    path = _out(spark, folder, "monthly_segments")
-    write_partitions(rows, path, "month_end")
-    written = spark.read.parquet(path).where(
-        F.col("month_end").between(F.last_day(F.lit(first_month).cast("date")),
-                                   F.last_day(F.lit(last_month).cast("date"))))
-    return written.select("month_end", "customer_segment", "customers", "total_sales")
+    return jb.monthly_partitions(rows, _out(spark, folder, "monthly_segments"), first_month, last_month)
+
+
+def clean_star_publish(spark: SparkSession, folder: str) -> DataFrame:
+    return cl.clean_star_publish(_star(spark, folder), _out(spark, folder, "clean_star"))
+
+
+def repeat_purchase_prediction(spark: SparkSession, folder: str, cutoff: dt.date | str = "2025-06-30", horizon: int = 90) -> DataFrame:
+    return rt.repeat_purchase_prediction(_star(spark, folder), _out(spark, folder, "repeat_purchase"), cutoff, horizon)
+
+
+def customer_product_suggestions(spark: SparkSession, folder: str, n: int = 5, min_orders: int = 3) -> DataFrame:
+    return replace_table(af.customer_product_suggestions(_star(spark, folder), n, min_orders), _out(spark, folder, "suggestions"))
+
+
+def sales_cube_publish(spark: SparkSession, folder: str) -> DataFrame:
+    return cu.sales_cube_publish(_star(spark, folder), _out(spark, folder, "sales_cube"))
+
+
+def monthly_sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return ch.monthly_sales_restatements(_star(spark, folder))
+
+
+def sales_change_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes from calendar year 2024 to 2025."""
+    return ch.sales_change_bridge(_star(spark, folder))

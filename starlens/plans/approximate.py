@@ -74,13 +74,14 @@ def approx_customer_sales_deciles(star: SalesStar, accuracy: int = QUANTILE_ACCU
 def approx_heavy_hitter_products(star: SalesStar, min_share: float = 0.01) -> DataFrame:
     """Product keys carrying at least ``min_share`` of all lines with a product key.
 
+    Keys from three quarters of that share on may appear as well, so that rounding loses none.
     Counting per key is one pass with map-side combining; the total is the sum of
     those counts, so the fact is scanned once.
     """
     counts = star.sales.where(F.col("product_key").isNotNull()).groupBy("product_key") \
         .agg(F.count(F.lit(1)).alias("lines"))
     total = counts.agg(F.sum("lines")).scalar()
-    return counts.where(F.col("lines") >= F.lit(min_share) * total).select(
+    return counts.where(F.col("lines") >= F.lit(0.75 * min_share) * total).select(
         "product_key", F.col("lines").cast("double").alias("est_lines"),
         (F.col("lines") / total).alias("est_share"),
     ).orderBy(F.desc("est_lines"), "product_key")

@@ -19,6 +19,7 @@ from starlens.functions.calendar import age_in_years, as_date, month_boundaries
 from starlens.functions.labels import age_band, customer_segment, full_name, product_segment
 from starlens.functions.money import MONEY, per_unit_money, ratio_money
 from starlens.operators.ranking import add_ntile
+from starlens.sources.checkpoints import materialize
 from starlens.sources.star import SalesStar, dated_lines
 
 CUSTOMER_GROUP = ["customer_key", "customer_number", "customer_name", "age"]
@@ -61,6 +62,29 @@ def per_matched_key(lines: DataFrame, dim: DataFrame, key: str, measures: dict[s
     return matched_key(own, dim, key).groupBy("_group_key", *by).agg(*[f(name).alias(name) for name, (f, _) in measures.items()])
 
 
+#: Keys without a dimension row that are sent to every task; more are joined like any table.
+LOOKED_UP = 1_000_000
+
+
+def aggregated_by_match(lines: DataFrame, dim: DataFrame, key: str, measures: Sequence[Column]) -> DataFrame:
+    """Any ``measures`` per ``_group_key``, distinct counts and means among them.
+
+    Lines are aggregated by their own key, and only those rows are matched to the dimension.
+    The keys it lacks form one group. Their distinct counts do not add up, so the lines of
+    those keys alone are read once more.
+    """
+    own = materialize(lines.groupBy(key).agg(*measures))
+    found = matched_key(own, dim, key)
+    lacking = materialize(found.where(F.col("_group_key").isNull()).select(F.col(key).alias("_lacking")))
+    found = found.where(F.col("_group_key").isNotNull()).drop(key)
+    keys = lacking.count()
+    if not keys:
+        return found
+    lacking = F.broadcast(lacking) if keys <= LOOKED_UP else lacking
+    rest = lines.join(lacking, lines[key].eqNullSafe(lacking["_lacking"]), "left_semi").agg(*measures)
+    return found.unionByName(rest.withColumn("_group_key", F.lit(None).cast("bigint")))
+
+
 def attach_groups(per_key: DataFrame, groups: DataFrame, key: str, sums: Sequence[str]) -> DataFrame:
     """Join per-key measures to the dimension's groups (one row per distinct group).
 
@@ -95,12 +119,12 @@ def customer_report_from_lines(lines: DataFrame, customers: DataFrame, as_of: dt
     if lean:
         per_key = per_matched_key(lines, customers, "customer_key", measures)
     else:
-        per_key = matched_key(lines, customers, "customer_key").groupBy("_group_key").agg(
+        per_key = aggregated_by_match(lines, customers, "customer_key", [
             *[f(c).alias(name) for name, (f, c) in measures.items()],
             F.count_distinct("order_number").alias("total_orders"),
             F.sum("quantity").alias("total_quantity"),
             F.count_distinct("product_key").alias("total_products"),
-        )
+        ])
     groups = customers.select(
         "customer_key", "customer_number",
         full_name("first_name", "last_name").alias("customer_name"),
@@ -153,13 +177,13 @@ def product_report_from_lines(lines: DataFrame, products: DataFrame, as_of: dt.d
     if lean:
         per_key = per_matched_key(lines, products, "product_key", measures)
     else:
-        per_key = matched_key(lines, products, "product_key").groupBy("_group_key").agg(
+        per_key = aggregated_by_match(lines, products, "product_key", [
             *[f(c).alias(name) for name, (f, c) in measures.items()],
             F.count_distinct("order_number").alias("total_orders"),
             F.sum("quantity").alias("total_quantity"),
             F.count_distinct("customer_key").alias("total_customers"),
             F.avg(unit_price).cast(MONEY).alias("avg_selling_price"),
-        )
+        ])
     groups = products.select(
         "product_key", "product_name", "category", "subcategory", F.col("cost").cast(MONEY).alias("cost"),
     ).groupBy(*PRODUCT_GROUP).agg(F.count(F.lit(1)).alias("_copies"))

@@ -25,7 +25,6 @@ from starlens.sources.star import (
     dated_lines,
 )
 from starlens.sources.tables import (
-    has_partition,
     kept,
     partition_path,
     read_table,
@@ -64,6 +63,26 @@ def star_schema_load(star: SalesStar, lines_path: str, summary_path: str) -> Dat
     return published
 
 
+def monthly_partitions(rows: DataFrame, path: str, first_month: dt.date | str, last_month: dt.date | str) -> DataFrame:
+    """Write ``rows`` as one partition for each ``month_end`` and return those of the period.
+
+    Months of the period that have no rows any more lose the rows of an earlier run; other
+    months are not touched.
+    """
+    spark, period = rows.sparkSession, [F.last_day(F.lit(m).cast("date")) for m in (first_month, last_month)]
+    months = lambda table: {r[0] for r in table.where(F.col("month_end").between(*period)).select("month_end").distinct().collect()}
+    with kept(rows) as (rows_now,):
+        before = read_table(spark, path)
+        emptied = months(before) - months(rows_now) if before is not None else ()
+        write_partitions(rows_now, path, "month_end")
+        for month in emptied:
+            replace_partition(rows_now.limit(0).drop("month_end"), path, "month_end", month)
+    written = read_table(spark, path)
+    if written is None:
+        return rows.limit(0)
+    return written.where(F.col("month_end").between(*period)).select(rows.columns)
+
+
 OVERVIEW_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "sales_sanity_check": lambda s, a, n: ov.sales_sanity_check(s),
     "kpi_snapshot": lambda s, a, n: ov.kpi_snapshot(s),
@@ -154,9 +173,9 @@ def report_snapshot_refresh(star: SalesStar, out_root: str, as_of: dt.date | str
     Each report is a table ``{out_root}/{report}`` partitioned by snapshot_date. Beside it,
     ``{out_root}/_inputs/{report}`` tells the inputs and ``n`` that a partition was made
     from: a report made from the same ones is kept as it is, and any other is written anew.
-    When all fourteen exist, a row for as_of is written to ``{out_root}/_complete``, which
-    is what readers check before trusting a snapshot. Snapshots of other dates are never
-    touched.
+    ``{out_root}/_complete`` tells how many reports of as_of are there, which is what readers
+    check before trusting a snapshot: 0 from before the first one is replaced until all
+    fourteen exist. Snapshots of other dates are never touched.
     """
     spark = star.sales.sparkSession
     day = _day(spark, as_of)
@@ -164,23 +183,31 @@ def report_snapshot_refresh(star: SalesStar, out_root: str, as_of: dt.date | str
     with _pinned(star) as pinned:
         inputs = f"{_fingerprint(pinned)}/{n}"
         note = spark.createDataFrame([(day, inputs)], "snapshot_date date, inputs string").coalesce(1)
+        made_from = {name: read_table(spark, partition_path(f"{root}/_inputs/{name}", "snapshot_date", day)) for name in ALL_REPORTS}
+        outdated = [name for name, note_of in made_from.items() if note_of is None or note_of.first()["inputs"] != inputs]
+        if outdated:
+            _mark(spark, root, day, 0)
         for name, build in ALL_REPORTS.items():
-            made_from = read_table(spark, partition_path(f"{root}/_inputs/{name}", "snapshot_date", day))
-            if made_from is None or made_from.first()["inputs"] != inputs:
+            if name in outdated:
                 replace_partition(build(pinned, as_of, n), f"{root}/{name}", "snapshot_date", day)
                 write_partitions(note, f"{root}/_inputs/{name}", "snapshot_date")
     counts = []
     for name in ALL_REPORTS:
         table = spark.read.parquet(f"{root}/{name}").where(F.col("snapshot_date") == day)
         counts.append((name, table.count()))
-    marker = spark.createDataFrame([(day, len(counts))], "snapshot_date date, outputs int")
-    write_partitions(marker, f"{root}/_complete", "snapshot_date")
+    _mark(spark, root, day, len(counts))
     return _written(spark, counts)
 
 
+def _mark(spark: SparkSession, root: str, day: dt.date, outputs: int) -> None:
+    marker = spark.createDataFrame([(day, outputs)], "snapshot_date date, outputs int").coalesce(1)
+    write_partitions(marker, f"{root}/_complete", "snapshot_date")
+
+
 def snapshot_is_complete(spark: SparkSession, out_root: str, as_of: dt.date) -> bool:
     """Whether the fourteen-report snapshot for ``as_of`` finished."""
-    return has_partition(spark, f"{out_root.rstrip('/')}/_complete", "snapshot_date", as_of)
+    marker = read_table(spark, partition_path(f"{out_root.rstrip('/')}/_complete", "snapshot_date", as_of))
+    return marker is not None and marker.first()["outputs"] == len(ALL_REPORTS)
 
 
 LOADED_SCHEMA = ("order_number string, customer_key bigint, product_key bigint, order_date date, "

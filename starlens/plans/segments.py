@@ -113,10 +113,10 @@ def product_segment_by_category(star: SalesStar, as_of: dt.date | str | None = N
         .orderBy(F.asc_nulls_first("category"), "product_segment")
 
 
-def _migration(before: DataFrame, after: DataFrame, keys: Sequence[str], segment: str,
+def _migration(before: DataFrame, after: DataFrame, keys: Sequence[str], segment: str, decile: str,
                count_col: str) -> DataFrame:
-    # Rows that differ only beyond the keys count as one earlier row, of the first segment by name.
-    prior = before.groupBy(*[F.col(k).alias(f"_from_{k}") for k in keys]).agg(F.min(segment).alias("from_segment"))
+    # Rows that differ only beyond the keys count as one earlier row, that of the lowest decile.
+    prior = before.groupBy(*[F.col(k).alias(f"_from_{k}") for k in keys]).agg(F.min(F.struct(decile, segment))[segment].alias("from_segment"))
     cond = [after[k].eqNullSafe(prior[f"_from_{k}"]) for k in keys]
     moved = after.join(prior, cond, "left")
     return moved.groupBy("from_segment", F.col(segment).alias("to_segment")).agg(
@@ -180,7 +180,7 @@ def customer_segment_migration(star: SalesStar, from_date: dt.date | str, to_dat
                       ["first_order_date", "last_order_date", "total_sales"])
     rows = customer_segments_at(state, star.customers, "_day")
     return _migration(rows.where(F.col("_day") == F.lit(start)), rows.where(F.col("_day") == F.lit(end)),
-                      ["customer_key", "customer_number", "customer_name"], "customer_segment", "customers")
+                      ["customer_key", "customer_number", "customer_name"], "customer_segment", "sales_decile", "customers")
 
 
 def product_segment_migration(star: SalesStar, from_date: dt.date | str, to_date: dt.date | str) -> DataFrame:
@@ -191,7 +191,7 @@ def product_segment_migration(star: SalesStar, from_date: dt.date | str, to_date
                       ["first_sale_date", "last_sale_date", "total_sales"])
     rows = product_segments_at(state, star.products, "_day")
     return _migration(rows.where(F.col("_day") == F.lit(start)), rows.where(F.col("_day") == F.lit(end)),
-                      PRODUCT_GROUP, "product_segment", "products")
+                      PRODUCT_GROUP, "product_segment", "revenue_decile", "products")
 
 
 MONTHLY_CUSTOMER_COLUMNS = [

@@ -47,12 +47,13 @@ def migration_sql(base: str, from_date: str, to_date: str) -> str:
     """Segment migration between two dates, each report over lines up to its date."""
     if base == "customer_report":
         keys, segment, count = ["customer_key", "customer_number", "customer_name"], "customer_segment", "customers"
+        decile = "sales_decile"
     else:
         keys = ["product_key", "product_name", "category", "subcategory", "cost"]
-        segment, count = "product_segment", "products"
+        segment, decile, count = "product_segment", "revenue_decile", "products"
     on = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in keys)
     return (
-        f"WITH b AS (SELECT {', '.join(keys)}, min({segment}) AS {segment} FROM ({report_upto_sql(base, from_date)}) GROUP BY ALL), a AS ({report_upto_sql(base, to_date)}) "
+        f"WITH b AS (SELECT {', '.join(keys)}, arg_min({segment}, {decile}) AS {segment} FROM ({report_upto_sql(base, from_date)}) GROUP BY ALL), a AS ({report_upto_sql(base, to_date)}) "
         f"SELECT b.{segment} AS from_segment, a.{segment} AS to_segment, count(*)::BIGINT AS {count} "
         f"FROM a LEFT JOIN b ON {on} GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2"
     )

@@ -74,14 +74,11 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
         df = reader.load(path)
         df.schema  # resolve now so a missing path fails here
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
 def partition_path(path: str, column: str, value: object) -> str:
     return f"{path.rstrip('/')}/{column}={value}"
-
-
-def has_partition(spark: SparkSession, path: str, column: str, value: object) -> bool:
-    """Whether a committed partition ``column=value`` exists under ``path``."""
-    return read_table(spark, partition_path(path, column, value)) is not None

@@ -54,7 +54,13 @@ def _grouped_with_orders(spark: SparkSession, stream: DataFrame, state_root: str
                      batch_id)
 
     run_to_end(stream, handle, checkpoint)
-    return current_version(spark, state_path)
+    return _state(spark, state_path, stream.groupBy(*keys).agg(*[F.sum(src).alias(dst) for dst, src in sums.items()], F.count(F.lit(1)).alias("total_orders")))
+
+
+def _state(spark: SparkSession, path: str, shape: DataFrame) -> DataFrame:
+    """The current state, without rows but with the columns of ``shape`` if no line has counted yet."""
+    state = current_version(spark, path)
+    return state if state is not None else spark.createDataFrame([], shape.schema)
 
 
 def streaming_monthly_sales_trend(spark: SparkSession, folder: str, state_root: str) -> DataFrame:
@@ -94,7 +100,7 @@ def _grouped(spark: SparkSession, stream: DataFrame, state_root: str, keys: list
         update_state(spark, state_path, partial, keys, {n: k for n, (k, _) in measures.items()}, batch_id)
 
     run_to_end(stream, handle, checkpoint)
-    return current_version(spark, state_path)
+    return _state(spark, state_path, stream.groupBy(*keys).agg(*[expr.alias(name) for name, (_, expr) in measures.items()]))
 
 
 def streaming_top_products(spark: SparkSession, folder: str, products: DataFrame, state_root: str,
