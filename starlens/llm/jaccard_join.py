@@ -19,7 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.graph import components
@@ -180,13 +180,18 @@ def _check(batches: Iterator[pa.RecordBatch], of: Sets, percent: int) -> Iterato
             yield pa.record_batch([batch.column("u"), batch.column("v")], names=["u", "v"]).filter(pa.array(linked))
 
 
+def _can_link(spread: str, n: str, other: str, m: str, percent: int) -> Column:
+    """The suffix filter: whether two sets spread over hash ranges alike enough to reach ``percent``."""
+    apart = F.aggregate(F.zip_with(spread, other, lambda a, b: F.abs(a - b)), F.lit(0), lambda s, x: s + x)
+    return apart * (100 + percent) <= (F.col(n) + F.col(m)) * (100 - percent)
+
+
 def _links(pairs: DataFrame, texts: DataFrame, profile: DataFrame, of: Sets, percent: int) -> DataFrame:
     """The pairs (``u, v``) that reach the threshold: by suffix filter, then by their whole sets."""
     sizes = profile.where("node IS NOT NULL").select("node", "n", "spread")
-    apart = F.aggregate(F.zip_with("spread", "other", lambda a, b: F.abs(a - b)), F.lit(0), lambda s, x: s + x)
     pairs = (pairs.join(sizes.withColumnRenamed("node", "u"), "u")
              .join(sizes.select(F.col("node").alias("v"), F.col("n").alias("m"), F.col("spread").alias("other")), "v")
-             .where(apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)).select("u", "v"))
+             .where(_can_link("spread", "n", "other", "m", percent)).select("u", "v"))
     rows = (pairs.join(texts.select(F.col("node").alias("u"), "text"), "u")
             .join(texts.select(F.col("node").alias("v"), F.col("text").alias("other")), "v"))
     return rows.mapInArrow(partial(_check, of=of, percent=percent), "u long, v long")
@@ -221,11 +226,11 @@ def one_of_each_group(documents: DataFrame, percent: int = 75, of: Sets = word_s
     named, labels = _labelled(documents, percent, of)
     rows = named.select("doc_id", "node").join(labels.select("node", "n", "root"), "node")
     chosen = rows.where("n > 0").groupBy("root").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), "node")).alias("row"))
-    chosen = chosen.select("row.*").withColumnRenamed("node", "_node").withColumn("_chosen", F.lit(True))
+    chosen = chosen.select("row.*")
     blank = F.col("text").isNull() | ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    named = documents.withColumns({"_node": F.xxhash64(F.coalesce("text", F.lit(""))), "id": F.coalesce("doc_id", F.lit(2**63 - 1))})
-    kept = named.where(~blank).join(chosen, ["id", "_node"], "left_semi").dropDuplicates(["id", "_node"])
-    return kept.select(documents.columns).union(documents.where(blank))
+    named = documents.where(~blank).select(F.struct("*").alias("document"), F.xxhash64("text").alias("node"), F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"))
+    kept = named.join(chosen, ["id", "node"], "left_semi").dropDuplicates(["id", "node"])
+    return kept.select("document.*").union(documents.where(blank))
 
 
 def _labelled(documents: DataFrame, percent: int, of: Sets) -> tuple[DataFrame, DataFrame]:
@@ -293,7 +298,8 @@ def _groups(texts: DataFrame, profile: DataFrame, of: Sets, percent: int, parts:
         tried, groups = tried.union(near), _joined(groups, found)
         if found.count() * 20 <= near.count():  # what is left mostly differs: compare all of it
             break
-    left = _mixed(runs, groups)
+    # Texts bring their spread along, so that a pair the suffix filter rules out is never formed.
+    left = _mixed(runs, groups).join(profile.where("node IS NOT NULL").select("node", "spread"), "node")
     x, y = left.alias("x"), left.alias("y")
     need = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent))
     # The size of a set's own overlap with an equal one, as _indexed has it.
@@ -301,7 +307,8 @@ def _groups(texts: DataFrame, profile: DataFrame, of: Sets, percent: int, parts:
     rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
     meet = ((F.col("x.run") == F.col("y.run")) & (F.col("x.root") != F.col("y.root"))
             & (F.struct("x.size", "x.node") < F.struct("y.size", "y.node"))
-            & (F.col("x.size") * 100 >= F.col("y.size") * percent) & (F.col("x.place") < prefix) & (rest >= need))
+            & (F.col("x.size") * 100 >= F.col("y.size") * percent) & (F.col("x.place") < prefix) & (rest >= need)
+            & _can_link("x.spread", "x.size", "y.spread", "y.size", percent))
     more = x.join(y, meet).select(F.least("x.node", "y.node").alias("u"), F.greatest("x.node", "y.node").alias("v")).distinct()
     found = materialize(_links(more.join(tried, ["u", "v"], "left_anti"), texts, profile, of, percent))
     return _joined(groups, found) if found.head(1) else groups

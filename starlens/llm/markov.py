@@ -124,18 +124,23 @@ def _lockstep(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, len(lengths) - np.searchsorted(np.sort(lengths), np.arange(longest), "right")
 
 
-def forward(model: Model, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, keep: bool = False):
+def forward(model: Model, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, first: np.ndarray | None = None, keep: bool = False):
     """Natural-log likelihood of each symbol sequence by the scaled forward recursion.
 
-    All sequences advance together, a step at a time. With ``keep``, also what ``_expect``
-    needs: the scaled state weights, scales and symbol positions of every step.
+    All sequences advance together, a step at a time. ``first`` gives each one's chances of
+    states to begin with, if not those of a text. With ``keep``, also what ``_expect`` needs:
+    the scaled state weights, scales and symbol positions of every step.
     """
     order, active = _lockstep(lengths)
     starts, total, steps = starts[order], np.zeros(len(order)), []
     weights = None
     for t, n in enumerate(active.tolist()):
         at = starts[:n] + t
-        weights = (np.broadcast_to(model.start, (n, len(model.start))) if weights is None else weights[:n] @ model.move) * model.emit[symbols[at]]
+        if weights is None:
+            weights = np.broadcast_to(model.start, (n, len(model.start))) if first is None else first[order]
+        else:
+            weights = weights[:n] @ model.move
+        weights = weights * model.emit[symbols[at]]
         scale = weights.sum(axis=1)
         weights /= scale[:, None]
         total[:n] += np.log(scale)
@@ -146,58 +151,85 @@ def forward(model: Model, symbols: np.ndarray, starts: np.ndarray, lengths: np.n
     return (out, steps) if keep else out
 
 
-def _expect(batches: Iterator[pa.RecordBatch], symbols, model) -> Iterator[pa.RecordBatch]:
-    """One row: the task's expected counts of starts, moves and symbols, and its log likelihood."""
-    symbols, model = symbols.value, model.value
-    states = len(model.start)
-    start, move, emit, likelihood = np.zeros(states), np.zeros((states, states)), np.zeros(model.emit.shape), 0.0
+def _encode(batches: Iterator[pa.RecordBatch], symbols) -> Iterator[pa.RecordBatch]:
+    """The symbols of each slice of texts, each text closed by its end, and where the texts end."""
+    symbols = symbols.value
     for batch in slices(batches):
         _, found, offsets = symbols.read(batch.column("text"))
-        found = np.insert(found, offsets[1:], symbols.end)
+        found = np.insert(found, offsets[1:], symbols.end).astype(np.uint16)
         ends = offsets[1:] + np.arange(1, len(offsets))
-        lengths = np.diff(np.append(0, ends))
-        cuts = -(-lengths // PASSAGE)
-        first = np.repeat(np.cumsum(cuts) - cuts, cuts)
-        place = np.arange(len(first)) - first
-        starts = np.repeat(ends - lengths, cuts) + place * PASSAGE
-        lengths = np.minimum(np.repeat(ends, cuts) - starts, PASSAGE)
-        score, steps = forward(model, found, starts, lengths, keep=True)
-        likelihood += score.sum()
-        ahead, posterior = None, np.empty((len(found), states))
-        for t in range(len(steps) - 1, -1, -1):
-            weights, _, at = steps[t]
-            back = np.ones_like(weights)
-            if ahead is not None:
-                n = len(ahead)
-                back[:n] = ahead @ model.move.T
-                move += model.move * (weights[:n].T @ ahead)
-            posterior[at] = weights * back
-            if t:
-                ahead = model.emit[found[at]] * back / steps[t][1][:, None]
-        start += posterior[starts].sum(axis=0)
-        for k in range(states):
-            emit[:, k] += np.bincount(found, posterior[:, k], len(emit))
+        yield pa.record_batch([pa.array([found.tobytes()], pa.binary()), pa.array([ends.astype(np.int64).tobytes()], pa.binary())], names=["symbols", "ends"])
+
+
+def _usual_states(move: np.ndarray) -> np.ndarray:
+    """Chances of the states at any place far from the start of a text."""
+    return np.linalg.matrix_power(move, 1 << 10)[0]
+
+
+def _expect(batches: Iterator[pa.RecordBatch], n_symbols: int, model) -> Iterator[pa.RecordBatch]:
+    """One row: the task's expected counts of starts, moves and symbols, and its log likelihood."""
+    model = model.value
+    usual = _usual_states(model.move).astype(np.float32)
+    # Half the precision is enough for counts, as every step is scaled anew.
+    model = Model(*(x.astype(np.float32) for x in (model.start, model.move, model.emit)))
+    states = len(model.start)
+    start, move, emit, likelihood = np.zeros(states), np.zeros((states, states)), np.zeros((n_symbols, states)), 0.0
+    for batch in batches:
+        for symbols, ends in zip(batch.column("symbols"), batch.column("ends"), strict=True):
+            found, ends = np.frombuffer(symbols.as_buffer(), np.uint16).astype(np.int64), np.frombuffer(ends.as_buffer(), np.int64)
+            lengths = np.diff(np.append(0, ends))
+            cuts = -(-lengths // PASSAGE)
+            place = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+            starts = np.repeat(ends - lengths, cuts) + place * PASSAGE
+            lengths = np.minimum(np.repeat(ends, cuts) - starts, PASSAGE)
+            first = np.where((place == 0)[:, None], model.start, usual)
+            score, steps = forward(model, found, starts, lengths, first, keep=True)
+            likelihood += score.sum()
+            ahead, posterior = None, np.empty((len(found), states), np.float32)
+            for t in range(len(steps) - 1, -1, -1):
+                weights, _, at = steps[t]
+                back = np.ones_like(weights)
+                if ahead is not None:
+                    n = len(ahead)
+                    back[:n] = ahead @ model.move.T
+                    move += model.move * (weights[:n].T @ ahead)
+                posterior[at] = weights * back
+                if t:
+                    ahead = model.emit[found[at]] * back / steps[t][1][:, None]
+            start += posterior[starts[place == 0]].sum(axis=0)
+            for k in range(states):
+                emit[:, k] += np.bincount(found, posterior[:, k], len(emit))
     yield pa.record_batch([pa.array([np.concatenate([start, move.ravel(), emit.ravel(), [likelihood]]).astype(np.float32).tobytes()], pa.binary())], names=["sums"])
 
 
-def _learn(texts: DataFrame, symbols, model: Model) -> Model:
-    """One Baum-Welch pass over all ``texts``."""
-    context = texts.sparkSession.sparkContext
-    sums = texts.select("text").mapInArrow(partial(_expect, symbols=symbols, model=context.broadcast(model)), "sums binary")
+def _learn(encoded: DataFrame, n_symbols: int, model: Model) -> tuple[Model, float]:
+    """One Baum-Welch pass over all texts; also their log likelihood before it."""
+    context = encoded.sparkSession.sparkContext
+    sums = encoded.mapInArrow(partial(_expect, n_symbols=n_symbols, model=context.broadcast(model)), "sums binary")
     sums = sums.rdd.map(lambda row: np.frombuffer(row[0], np.float32).astype(np.float64)).treeReduce(np.add, 3)
     states = len(model.start)
     start, move, emit = np.split(sums[:-1], [states, states + states * states])
     move, emit = move.reshape(states, states) + 1, emit.reshape(-1, states)
     share = emit.sum(axis=1) + 0.01
     emit = emit + 20 * (share / share.sum())[:, None]
-    return Model((start + 1) / (start + 1).sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+    return Model((start + 1) / (start + 1).sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0)), float(sums[-1])
+
 
+def train(texts: DataFrame, symbols: Symbols, states: int = 8, passes: int = 12, gain: float = 5e-4) -> Model:
+    """Baum-Welch: passes over all of ``text`` until one gains less than ``gain`` of the log likelihood, ``passes`` at most.
 
-def train(texts: DataFrame, symbols: Symbols, states: int = 8, passes: int = 12) -> Model:
-    """Baum-Welch: ``passes`` over all of ``text``, in passages of 256 tokens."""
-    shared, model = texts.sparkSession.sparkContext.broadcast(symbols), _initial(symbols, states)
-    for _ in range(passes if symbols.n_texts else 0):
-        model = _learn(texts, shared, model)
+    Texts are turned into symbols once. Those over 256 tokens are trained in passages of as
+    many; later passages begin with the usual chances of states and count as no start.
+    """
+    shared, model, before = texts.sparkSession.sparkContext.broadcast(symbols), _initial(symbols, states), -np.inf
+    if not symbols.n_texts:
+        return model
+    encoded = stored(texts.select("text").mapInArrow(partial(_encode, symbols=shared), "symbols binary, ends binary"))
+    for _ in range(passes):
+        model, likelihood = _learn(encoded, symbols.end + 1, model)
+        if likelihood - before < gain * abs(likelihood):
+            break
+        before = likelihood
     return model
 
 

@@ -2,6 +2,8 @@
 
 A document need not belong to one domain. Words of labelled texts give every document a
 probability of each domain (naive Bayes on the distinct words that tell domains apart).
+Some kinds of text, such as insults, occur in any language and show in a few words only, so
+each such word counts by itself and the ordinary ones around it do not.
 Least squares then finds, for every document, how often to take it, so that the domains'
 expected tokens match the targets and rates stay near one. Each step of the projected
 gradient sums a few numbers over all documents. Everything is built from Spark SQL
@@ -22,49 +24,69 @@ WORDS = r"[\x20\x09-\x0D.,;:!?]+"
 
 #: Tokens of the mixture beyond what its shortest domain needs, so that rounding seldom drops a document.
 SPARE = 1.05
+#: Standard errors by which a word's share of marked texts must stand out to count in full.
+SURE = 5
 
 
 def _words(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), WORDS, -1))
 
 
-def learn_domains(labelled: DataFrame, domains: list[str], most_rows: int = 10_000, most_words: int = 500) -> tuple[DataFrame, list[float]]:
-    """``word, weights`` (one weight for each domain) and each domain's weight for a text without such words.
+def learn_domains(labelled: DataFrame, domains: list[str], marked: list[str], most_words: int = 500) -> tuple[DataFrame, list[float]]:
+    """``word, weights, marks`` and each domain's weight for a text without such words.
 
-    Learns from ``text, domain`` of at most ``most_rows`` rows, chosen by hash. Keeps the
-    ``most_words`` words of each domain whose presence sets it apart most.
+    ``labelled`` has ``text, domain``. ``weights`` tell by a word's presence which of
+    ``domains`` a text belongs to, for the ``most_words`` words of each that set it apart most.
+    ``marks`` tell of each of ``marked``, kinds of text that any domain can hold, how much a word
+    gives it away: nothing for words as frequent elsewhere, however many a long text has.
     """
-    rows = stored(labelled.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("text"), "domain").limit(most_rows))
+    rows = labelled.where(F.col("domain").isin(domains + marked)).select("domain", _words(F.col("text")).alias("words"))
+    rows = stored(rows)
     totals = {r[0]: r[1] for r in rows.groupBy("domain").count().collect()}
-    sizes = [totals.get(d, 0) for d in domains]
-    counts = rows.select("domain", F.explode(_words(F.col("text"))).alias("word")).where("word <> ''").groupBy("word").agg(
-        F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)))
+    sizes, everyone = [totals.get(d, 0) for d in domains], max(1, sum(totals.values()))
+    columns = {f"n{i}": F.count_if(F.col("domain") == d) for i, d in enumerate(domains)} | {f"k{i}": F.count_if(F.col("domain") == d) for i, d in enumerate(marked)}
+    counts = rows.select("domain", F.explode("words").alias("word")).where("word <> ''").groupBy("word").agg(
+        F.count("*").alias("n"), *(c.alias(name) for name, c in columns.items()))
     # A domain without the word keeps a share of its presence elsewhere, so one word is never proof.
-    common = F.col("n") / max(1, sum(sizes))
+    common = sum((F.col(f"n{i}") for i in range(len(domains))), F.lit(0)) / max(1, sum(sizes))
     share = [(F.col(f"n{i}") + common * 2 + 0.01) / (size + 2.02) for i, size in enumerate(sizes)]
     average = sum((F.log(x) for x in share), F.lit(0.0)) / len(domains)
     weights = F.array(*(F.log(x) - average for x in share))
-    tells = [(F.log(x) - average) * x for x in share]
-    counts = stored(counts.where("n >= 3").select("word", weights.alias("weights"), *(x.alias(f"t{i}") for i, x in enumerate(tells))))
-    best = [counts.orderBy(F.desc(f"t{i}"), "word").limit(most_words).select("word", "weights") for i in range(len(domains))]
+    # The share of marked texts among those with the word, at the least, beyond that among all texts.
+    marks = []
+    for i, d in enumerate(marked):
+        usual, p = totals.get(d, 0) / everyone, F.col(f"k{i}") / F.col("n")
+        least = (p + SURE**2 / (2 * F.col("n")) - SURE * F.sqrt(p * (1 - p) / F.col("n") + SURE**2 / (4 * F.col("n") ** 2))) / (1 + SURE**2 / F.col("n"))
+        marks.append(-F.log(1 - F.greatest(F.lit(0.0), (least - usual) / (1 - min(usual, 0.99)))))
+    tells = [(F.log(x) - average) * x for x in share] + [m * F.col(f"k{i}") for i, m in enumerate(marks)]
+    counts = stored(counts.where("n >= 3").select("word", weights.alias("weights"), F.array(*marks).cast("array<double>").alias("marks"), *(x.alias(f"t{i}") for i, x in enumerate(tells))))
+    best = [counts.orderBy(F.desc(f"t{i}"), "word").limit(most_words).select("word", "weights", "marks") for i in range(len(tells))]
     words = reduce(DataFrame.union, best).dropDuplicates(["word"])
     prior = np.log((np.array(sizes) + 1) / (sum(sizes) + len(domains)))
     return stored(words), prior.tolist()
 
 
-def with_domains(documents: DataFrame, words: DataFrame, prior: list[float]) -> DataFrame:
-    """``key, tokens, chances`` for each row of ``key, text``: whole-text tokens and each domain's probability."""
+def with_domains(documents: DataFrame, words: DataFrame, prior: list[float], marked: int) -> DataFrame:
+    """``key, tokens, chances`` for each row of ``key, text``: whole-text tokens and the chance of each domain, then of each mark.
+
+    Chances add up to one: a text that is marked for sure has none left for its domain.
+    """
     texts = documents.select("key", F.monotonically_increasing_id().alias("row"), F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", -1), "")).cast("long").alias("tokens"),
                              _words(F.col("text")).alias("words"))
     texts = texts.select("key", "row", "tokens", F.explode("words").alias("word"))
-    k = range(len(prior))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
     sums = texts.join(F.broadcast(words), "word", "left").groupBy("row").agg(
-        F.first("key").alias("key"), F.first("tokens").alias("tokens"), *(F.coalesce(F.sum(F.col("weights")[i]), F.lit(0.0)).alias(f"s{i}") for i in k))
-    score = [F.col(f"s{i}") + prior[i] for i in k]
-    most = F.greatest(*score)
+        F.first("key").alias("key"), F.first("tokens").alias("tokens"), *(total(F.col("weights")[i]).alias(f"s{i}") for i in range(len(prior))),
+        *(total(F.col("marks")[i]).alias(f"m{i}") for i in range(marked)))
+    score = [F.col(f"s{i}") + x for i, x in enumerate(prior)]
+    most = F.greatest(*score) if len(score) > 1 else score[0]
     parts = [F.exp(x - most) for x in score]
-    total = sum(parts, F.lit(0.0))
-    return sums.select("key", "tokens", F.array(*(p / total for p in parts)).alias("chances"))
+    whole = sum(parts, F.lit(0.0))
+    left, marks = F.lit(1.0), []
+    for i in range(marked):
+        marks.append(left * (1 - F.exp(-F.col(f"m{i}"))))
+        left = left * F.exp(-F.col(f"m{i}"))
+    return sums.select("key", "tokens", F.array(*(left * p / whole for p in parts), *marks).alias("chances"))
 
 
 def fit_rates(rows: DataFrame, weights: list[float], steps: int = 12) -> Column:
@@ -106,15 +128,19 @@ def copies(rate: Column, key: Column) -> Column:
     return F.floor(rate + chance).cast("int")
 
 
-def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], marked: tuple[str, ...] = ()) -> DataFrame:
     """``key, tokens, chances, rate, copies`` for each row of ``documents`` (``key, text``).
 
     ``labelled`` has ``text, domain``; ``targets`` the share of tokens wanted of each domain.
-    ``chances`` follows the order of ``targets``. Null and empty texts have no tokens and the
-    labels' own shares as chances. Rows of one key get the same rounding. Without labelled
+    Those named in ``marked`` come last and are kinds of text that single words give away in any
+    domain. ``chances`` follows the order of ``targets``. Null and empty texts have no tokens and
+    the labels' own shares as chances. Rows of one key get the same rounding. Without labelled
     rows all documents are alike; an empty table gives an empty result.
     """
-    words, prior = learn_domains(labelled, list(targets))
-    rows = stored(with_domains(documents, words, prior))
+    domains = [d for d in targets if d not in marked]
+    if list(targets) != domains + list(marked):
+        raise ValueError("marked domains must be the last targets, in their order")
+    words, prior = learn_domains(labelled, domains, list(marked))
+    rows = stored(with_domains(documents, words, prior, len(marked)))
     rows = rows.withColumn("rate", fit_rates(rows, list(targets.values())))
     return rows.withColumn("copies", copies(F.col("rate"), F.col("key")))

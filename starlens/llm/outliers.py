@@ -28,6 +28,8 @@ PRIOR_ROWS = 20
 WIDEN = 2.6
 #: Squared distance of a rejected text: one in 10 ** 9 of normally spread ones is beyond it.
 LIMIT = 50.0
+#: Groups that are sent to every task; more are joined by a shuffle.
+MOST_SENT = 100_000
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -78,15 +80,44 @@ def with_statistics(documents: DataFrame) -> DataFrame:
         failed.alias("base_failed"), F.array(*vector).alias("x"))).drop("_c", "_l", "_s", "_e")
 
 
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
+
+
+def _dot(a: Column, at: Column, b: Column, other: Column | int, n: Column) -> Column:
+    """Sum of the products of ``n`` elements of ``a`` from ``at`` and of ``b`` from ``other``."""
+    return _sum(F.zip_with(F.slice(a, at + 1, n), F.slice(b, other + 1, n), lambda x, y: x * y))
+
+
+#: Where each row of a lower triangle begins when its rows follow each other.
+ROWS = [i * (i + 1) // 2 for i in range(len(STATISTICS))]
+
+
+def _factor(covariance: Column) -> Column:
+    """The Cholesky factor of a covariance; both are lower triangles, row by row.
+
+    Loops over the elements, so that the expression stays short whatever the number of statistics.
+    """
+    places = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(ROWS[i]).alias("row"), F.lit(ROWS[j]).alias("above"))
+                       for i in range(len(ROWS)) for j in range(i + 1)))
+
+    def add(done: Column, p: Column) -> Column:
+        rest = F.get(covariance, p["row"] + p["j"]) - _dot(done, p["row"], done, p["above"], p["j"])
+        return F.concat(done, F.array(F.when(p["i"] == p["j"], F.sqrt(F.greatest(rest, F.lit(1e-9)))).otherwise(rest / F.get(done, p["above"] + p["j"]))))
+
+    return F.aggregate(places, F.array().cast("array<double>"), add)
+
+
 def _distance(x: Column, group: Column) -> Column:
     """Squared Mahalanobis distance by forward substitution with the group's Cholesky factor."""
-    solved: list[Column] = []
-    for i in range(len(STATISTICS)):
-        rest = x[i] - group["centre"][i]
-        for j, y in enumerate(solved):
-            rest = rest - group["factor"][i * (i + 1) // 2 + j] * y
-        solved.append(rest / group["factor"][i * (i + 1) // 2 + i])
-    return sum((y * y for y in solved), F.lit(0.0))
+    places = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(row).alias("row")) for i, row in enumerate(ROWS)))
+
+    def add(solved: Column, p: Column) -> Column:
+        rest = F.get(x, p["i"]) - F.get(group["centre"], p["i"]) - _dot(group["factor"], p["row"], solved, F.lit(0), p["i"])
+        return F.concat(solved, F.array(rest / F.get(group["factor"], p["row"] + p["i"])))
+
+    squares = F.aggregate(places, F.array().cast("array<double>"), add)
+    return _sum(F.transform(squares, lambda y: y * y))
 
 
 def _drawn(own: Column, n: Column, usual: Column) -> Column:
@@ -105,34 +136,33 @@ def _estimate(rows: DataFrame, usual: DataFrame, widen: float) -> DataFrame:
     sums = rows.groupBy("lang", "source").agg(
         F.count("x").alias("n"), *(F.coalesce(F.avg(F.col("x")[i]), F.lit(0.0)).alias(f"m{i}") for i in k),
         *(F.coalesce(F.sum(F.col("x")[i] * F.col("x")[j]), F.lit(0.0)).alias(f"s{i}_{j}") for i in k for j in range(i + 1)))
-    for i in k:
-        for j in range(i + 1):
-            value = (F.col(f"s{i}_{j}") - F.col("n") * F.col(f"m{i}") * F.col(f"m{j}")) * widen
-            if i == j:
-                value = F.greatest(value, F.lit(0.0)) + (F.col("n") + PRIOR_ROWS) * LEAST_SPREAD[i] ** 2
-            value = value / (F.col("n") + PRIOR_ROWS)
-            for h in range(j):
-                value = value - F.col(f"l{i}_{h}") * F.col(f"l{j}_{h}")
-            value = F.sqrt(F.greatest(value, F.lit(1e-9))) if i == j else value / F.col(f"l{j}_{j}")
-            sums = sums.withColumn(f"l{i}_{j}", value)
-    return sums.join(F.broadcast(usual), "lang").select("lang", "source", F.struct(
-        _drawn(F.array(*(f"m{i}" for i in k)), F.col("n"), F.col("usual")).alias("centre"), F.array(*(f"l{i}_{j}" for i in k for j in range(i + 1))).alias("factor")).alias("group"))
+    own = lambda i, j: (F.col(f"s{i}_{j}") - F.col("n") * F.col(f"m{i}") * F.col(f"m{j}")) * widen
+    least = lambda i: (F.col("n") + PRIOR_ROWS) * LEAST_SPREAD[i] ** 2
+    covariance = F.array(*((F.greatest(own(i, i), F.lit(0.0)) + least(i) if i == j else own(i, j)) / (F.col("n") + PRIOR_ROWS) for i in k for j in range(i + 1)))
+    sums = sums.select("lang", "source", "n", F.array(*(f"m{i}" for i in k)).alias("centre"), covariance.alias("covariance"))
+    return sums.join(usual, "lang").select("lang", "source", F.struct(
+        _drawn(F.col("centre"), F.col("n"), F.col("usual")).alias("centre"), _factor(F.col("covariance")).alias("factor")).alias("group"))
+
+
+def _sent(groups: DataFrame) -> DataFrame:
+    """``groups`` for joins that leave the other side in place, if there are not too many of them to send."""
+    return F.broadcast(groups) if groups.count() <= MOST_SENT else groups
 
 
 def robust_groups(rows: DataFrame, steps: int = 3, share: float = 0.5) -> DataFrame:
     """``lang, source`` (nulls as ''), and ``group``, the estimate from the closest ``share`` of their rows."""
     rows = materialize(rows.where("NOT stats.base_failed").select(*_kind(), F.col("stats.x").alias("x")))
-    everywhere = _medians(rows).select(F.col("middle").alias("all"))
-    usual = materialize(_medians(rows, "lang").crossJoin(F.broadcast(everywhere)).select("lang", _drawn(F.col("middle"), F.col("n"), F.col("all")).alias("usual")))
-    middle = _medians(rows, "lang", "source").join(F.broadcast(usual), "lang").withColumn("centre", _drawn(F.col("middle"), F.col("n"), F.col("usual")))
-    unit = [LEAST_SPREAD[i] if i == j else 0.0 for i in range(len(STATISTICS)) for j in range(i + 1)]
-    groups = middle.select("lang", "source", F.struct("centre", F.array(*map(F.lit, unit)).alias("factor")).alias("group"))
+    everywhere = [x or 0.0 for x in rows.select(F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(len(STATISTICS))))).first()[0]]
+    usual = _sent(materialize(_medians(rows, "lang").select("lang", _drawn(F.col("middle"), F.col("n"), F.array(*map(F.lit, everywhere))).alias("usual"))))
+    unit = F.array(*(F.lit(LEAST_SPREAD[i] if i == j else 0.0) for i in range(len(STATISTICS)) for j in range(i + 1)))
+    groups = _sent(materialize(_medians(rows, "lang", "source").join(usual, "lang").select(
+        "lang", "source", F.struct(_drawn(F.col("middle"), F.col("n"), F.col("usual")).alias("centre"), unit.alias("factor")).alias("group"))))
     for _ in range(steps):
-        apart = rows.join(groups, ["lang", "source"]).withColumn("d", _distance(F.col("x"), F.col("group"))).select("lang", "source", "x", "d")
-        near = apart.groupBy("lang", "source").agg(F.percentile_approx("d", share, 1000).alias("most"))
+        apart = materialize(rows.join(groups, ["lang", "source"]).withColumn("d", _distance(F.col("x"), F.col("group"))).select("lang", "source", "x", "d"))
+        near = _sent(materialize(apart.groupBy("lang", "source").agg(F.percentile_approx("d", share, 1000).alias("most"))))
         closest = apart.join(near, ["lang", "source"]).where("d <= most")
         # In a small group an outlier can be among the closest; it must not widen the group.
-        groups = materialize(_estimate(closest.withColumn("x", F.when(F.col("d") <= LIMIT, F.col("x"))), usual, widen=WIDEN))
+        groups = _sent(materialize(_estimate(closest.withColumn("x", F.when(F.col("d") <= LIMIT, F.col("x"))), usual, widen=WIDEN)))
     return groups
 
 
@@ -147,7 +177,7 @@ def judge(rows: DataFrame) -> DataFrame:
     with fewer than 50 words or when windows that repeat hold over half of them. The others
     are kept unless their distance is beyond ``LIMIT``. Null texts count as empty.
     """
-    groups = robust_groups(rows).withColumnsRenamed({"lang": "_lang", "source": "_source"})
+    groups = _sent(robust_groups(rows).withColumnsRenamed({"lang": "_lang", "source": "_source"}))
     lang, source = _kind()
     rows = rows.join(groups, (lang == F.col("_lang")) & (source == F.col("_source")), "left").drop("_lang", "_source")
     distance = F.when(~F.col("stats.base_failed"), _distance(F.col("stats.x"), F.col("group")))

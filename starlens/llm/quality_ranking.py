@@ -74,11 +74,11 @@ class Ranking:
 
 
 def fit(labelled: DataFrame, most_rows: int = 20_000, pairs_each: int = 8, decay: float = 1e-3) -> Ranking:
-    """Learn from ``values`` (of ``features``) and ``label`` (1 good, 0 poor) of at most ``most_rows`` rows, chosen by hash.
+    """Learn from ``values`` (of ``features``) and ``label`` (1 good, 0 poor) of at most ``most_rows`` rows, chosen by a hash of ``doc_id``.
 
     Rows with another label are left out. Without labels of both kinds every text scores 0.5.
     """
-    rows = labelled.where("label IN (0, 1)").select("values", "label").orderBy(F.xxhash64("values"), "label").limit(most_rows).collect()
+    rows = labelled.where("label IN (0, 1)").select("values", "label").orderBy(F.xxhash64("doc_id"), "label").limit(most_rows).collect()
     values = np.array([r[0] for r in rows]).reshape(-1, len(FEATURES))
     good = np.array([r[1] == 1 for r in rows], bool)
     weights = np.zeros(len(FEATURES))
