@@ -261,20 +261,29 @@ def _mixed(runs: DataFrame, groups: DataFrame) -> DataFrame:
     return materialize(runs.join(mixed, "run"))
 
 
-def _proposals(left: DataFrame, turn: int, each: int = 4) -> DataFrame:
+def _least(seed: int, *values: str) -> Column:
+    return F.min(F.struct(F.xxhash64(*values, F.lit(seed)).alias("h"), *values))
+
+
+def _picked(met: DataFrame, turn: int, each: int = 2) -> DataFrame:
+    """``each`` of the texts ``near`` that every ``node`` meets, picked by hash, as pairs ``u, v``.
+
+    However many copies of a text there are, their number of comparisons follows that of the texts.
+    """
+    picks = met.groupBy("node").agg(F.array(*(_least(-k - each * turn, "node", "near") for k in range(each))).alias("picks"))
+    return (picks.select(F.explode("picks").alias("p"))
+            .select(F.least("p.node", "p.near").alias("u"), F.greatest("p.node", "p.near").alias("v")).distinct())
+
+
+def _proposals(left: DataFrame, turn: int) -> DataFrame:
     """A few pairs for each text that a run holds with texts of another group, picked by hash.
 
     Each run offers one of its texts to all others, so a turn costs a row for each text and
     run. Near copies link to most of each other, so few turns join what belongs together.
     """
-    def least(seed, *values):
-        return F.min(F.struct(F.xxhash64(*values, F.lit(seed)).alias("h"), *values))
-
-    offers = left.groupBy("run").agg(least(turn, "run", "node", "root").alias("offer"))
+    offers = left.groupBy("run").agg(_least(turn, "run", "node", "root").alias("offer"))
     met = left.join(offers, "run").where("root <> offer.root").select("node", F.col("offer.node").alias("near"))
-    picks = met.groupBy("node").agg(F.array(*(least(-k, "node", "near") for k in range(each))).alias("picks"))
-    return (picks.select(F.explode("picks").alias("p"))
-            .select(F.least("p.node", "p.near").alias("u"), F.greatest("p.node", "p.near").alias("v")).distinct())
+    return _picked(met, turn + 1)
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -289,7 +298,7 @@ def _groups(texts: DataFrame, profile: DataFrame, of: Sets, percent: int, parts:
         "part int, keys binary, nodes binary, sizes binary, places binary")
     runs = stored(packed.groupBy("part").applyInArrow(
         lambda table: _runs(table, percent), "run long, node long, size long, place long, near long"))
-    pairs = runs.where("near <> node").select(F.least("near", "node").alias("u"), F.greatest("near", "node").alias("v")).distinct()
+    pairs = _picked(runs.where("near <> node").select("node", "near"), 0)
     groups, tried = components(materialize(_links(pairs, texts, profile, of, percent))), pairs
     for turn in count():
         left = _mixed(runs, groups)
