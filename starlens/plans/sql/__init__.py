@@ -19,41 +19,12 @@ def _text(name: str) -> str:
 def reference_sql(name: str, **params: object) -> str:
     """The reference SQL text for report ``name`` with its parameters filled in.
 
-    Summaries over the customer or product report embed that report's SQL (without
-    its final ordering) through the ``{customer_report}`` / ``{product_report}`` slots.
+    Summaries of customers and products read tables ``customer_report`` and ``product_report``.
     """
     text = _text(name)
-    for base in ("customer_report", "product_report"):
-        if "{" + base + "}" in text:
-            inner = reference_sql(base, **params)
-            params = {**params, base: inner[: inner.rindex("ORDER BY")]}
     return text.format(**params) if params else text
 
 
 def available() -> list[str]:
     """Names of the reports that have reference SQL."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
-
-
-def report_upto_sql(base: str, day: str) -> str:
-    """The customer or product report SQL at ``day`` over lines dated on or before it."""
-    text = reference_sql(base, as_of=day)
-    text = text.replace("FROM fact_sales WHERE order_date IS NOT NULL",
-                        f"FROM fact_sales WHERE order_date IS NOT NULL AND order_date <= DATE '{day}'", 1)
-    return text[: text.rindex("ORDER BY")]
-
-
-def migration_sql(base: str, from_date: str, to_date: str) -> str:
-    """Segment migration between two dates, each report over lines up to its date."""
-    if base == "customer_report":
-        keys, segment, count = ["customer_key", "customer_number", "customer_name"], "customer_segment", "customers"
-        decile = "sales_decile"
-    else:
-        keys = ["product_key", "product_name", "category", "subcategory", "cost"]
-        segment, decile, count = "product_segment", "revenue_decile", "products"
-    on = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in keys)
-    return (
-        f"WITH b AS (SELECT {', '.join(keys)}, arg_min({segment}, {decile}) AS {segment} FROM ({report_upto_sql(base, from_date)}) GROUP BY ALL), a AS ({report_upto_sql(base, to_date)}) "
-        f"SELECT b.{segment} AS from_segment, a.{segment} AS to_segment, count(*)::BIGINT AS {count} "
-        f"FROM a LEFT JOIN b ON {on} GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2"
-    )

@@ -1,4 +1,4 @@
-WITH report AS ({customer_report}),
+WITH report AS (SELECT * FROM customer_report),
 s AS (SELECT customer_segment, count(*)::BIGINT AS customers, CAST(sum(total_sales) AS DECIMAL(18,2)) AS total_sales
       FROM report GROUP BY 1),
 t AS (SELECT *, CAST(CAST(sum(total_sales) OVER () AS DECIMAL(18,2)) * 100 AS HUGEINT) AS tc,

@@ -1,4 +1,4 @@
-WITH report AS ({product_report}),
+WITH report AS (SELECT * FROM product_report),
 s AS (SELECT category, product_segment, count(*)::BIGINT AS products, CAST(sum(total_sales) AS DECIMAL(18,2)) AS total_sales
       FROM report GROUP BY 1, 2),
 t AS (SELECT *, CAST(CAST(sum(total_sales) OVER (PARTITION BY category) AS DECIMAL(18,2)) * 100 AS HUGEINT) AS tc,

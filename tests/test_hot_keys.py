@@ -19,8 +19,8 @@ from starlens import read_star
 from starlens.operators.ranking import rank_globally
 from starlens.plans import entity_reports as er
 from starlens.plans import overview as ov
-from starlens.plans.sql import reference_sql
 from tests.compare import assert_same, duck
+from tests.plain_reports import reference, with_reports
 
 AS_OF = dt.date(2025, 2, 28)
 
@@ -75,7 +75,7 @@ def test_hot_keys_hold_a_third_of_lines(spark, hot_dir):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_report_matches_reference_sql_with_hot_keys(spark, hot_dir, name):
     build, params = CASES[name]
-    assert_same(build(read_star(spark, hot_dir)), duck(hot_dir), reference_sql(name, **params))
+    assert_same(build(read_star(spark, hot_dir)), with_reports(duck(hot_dir), AS_OF), reference(name, **params))
 
 
 def test_hot_group_ranking_spreads_over_buckets(spark, hot_dir):

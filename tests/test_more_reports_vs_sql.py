@@ -12,8 +12,8 @@ from starlens.plans import overview as ov
 from starlens.plans import quality as qa
 from starlens.plans import segments as sg
 from starlens.plans import trends as tr
-from starlens.plans.sql import reference_sql
 from tests.compare import assert_same, duck
+from tests.plain_reports import customer_report, product_report, reference, with_reports
 
 AS_OF = dt.date(2025, 2, 28)
 
@@ -62,18 +62,25 @@ def test_matches_reference_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     build, params, ordered = CASES[name]
     df = build(read_star(spark, folder))
-    assert_same(df, duck(folder), reference_sql(name, **params), ordered=ordered)
+    assert_same(df, with_reports(duck(folder), AS_OF), reference(name, **params), ordered=ordered)
 
 
-def test_segment_by_country_matches_reference_sql(spark, odd_dir):
-    df = sg.customer_segment_by_country(read_star(spark, odd_dir), AS_OF)
-    assert_same(df, duck(odd_dir), reference_sql("customer_segment_by_country", as_of=AS_OF))
+def test_segment_by_country_counts_the_report_rows_of_each_country(spark, odd_dir):
+    con = duck(odd_dir)
+    con.register("report", customer_report(con, AS_OF, country=True))
+    assert_same(sg.customer_segment_by_country(read_star(spark, odd_dir), AS_OF), con, """
+        SELECT country, customer_segment, count(*) AS customers, CAST(sum(total_sales) AS DECIMAL(18,2)) AS total_sales
+        FROM report GROUP BY ALL ORDER BY country NULLS FIRST, customer_segment""")
 
 
-@pytest.mark.parametrize("kind", ["customer_report", "product_report"])
-def test_migration_matches_reference_sql(spark, odd_dir, kind):
-    from starlens.plans.sql import migration_sql
-    star = read_star(spark, odd_dir)
-    build = sg.customer_segment_migration if kind == "customer_report" else sg.product_segment_migration
-    df = build(star, "2024-06-30", "2025-06-30")
-    assert_same(df, duck(odd_dir), migration_sql(kind, "2024-06-30", "2025-06-30"))
+@pytest.mark.parametrize("build, report, keys, decile, count", [
+    (sg.customer_segment_migration, customer_report, ["customer_key", "customer_number", "customer_name"], "sales_decile", "customers"),
+    (sg.product_segment_migration, product_report, ["product_key", "product_name", "category", "subcategory", "cost"], "revenue_decile", "products")])
+def test_migration_follows_rows_between_two_reports(spark, odd_dir, build, report, keys, decile, count):
+    con, segment = duck(odd_dir), f"{count[:-1]}_segment"
+    for name, day in (("before", dt.date(2024, 6, 30)), ("after", dt.date(2025, 6, 30))):
+        con.register(f"report_{name}", report(con, day, upto=day))
+    same = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in keys)
+    assert_same(build(read_star(spark, odd_dir), "2024-06-30", "2025-06-30"), con, f"""
+        SELECT (SELECT arg_min(b.{segment}, b.{decile}) FROM report_before b WHERE {same}) AS from_segment, {segment} AS to_segment, count(*) AS {count}
+        FROM report_after a GROUP BY ALL ORDER BY from_segment NULLS FIRST, to_segment""")
