@@ -28,7 +28,8 @@ from starlens.llm.words import hash_words, mix, sets, shingles, slices
 from starlens.sources.checkpoints import materialize
 
 SLOTS_LOG2 = 20
-RANGES = 64
+#: Hash ranges of the suffix filter: so many that shingles of one set only seldom make up for those of another.
+RANGES = 256
 ENTRIES_PER_GROUP = 2_000_000
 #: Gives each text's set as ascending, distinct 64-bit hashes.
 Sets = Callable[[pa.Array], Iterator[np.ndarray]]
@@ -42,14 +43,14 @@ def word_shingles(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
 def _profile(batches: Iterator[pa.RecordBatch], of: Sets) -> Iterator[pa.RecordBatch]:
     """Per text its set size and how the set spreads over hash ranges; last, the task's shingle counts."""
     counts = np.zeros(1 << SLOTS_LOG2, np.uint32)
-    schema = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("spread", pa.list_(pa.int32())), ("counts", pa.binary())])
+    schema = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("spread", pa.list_(pa.int16())), ("counts", pa.binary())])
     for batch in slices(batches):
         found = list(of(batch.column("text")))
         sizes = np.array([len(x) for x in found], np.int64)
         every = np.concatenate(found)
         counts += np.bincount((every >> np.uint64(64 - SLOTS_LOG2)).astype(np.int64), minlength=len(counts)).astype(np.uint32)
         rows = np.repeat(np.arange(len(found)), sizes) * RANGES + (every & np.uint64(RANGES - 1)).astype(np.int64)
-        spread = np.bincount(rows, minlength=len(found) * RANGES).astype(np.int32)
+        spread = np.minimum(np.bincount(rows, minlength=len(found) * RANGES), 2**15 - 1).astype(np.int16)
         spread = pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * RANGES, spread)
         yield pa.record_batch([batch.column("node"), pa.array(sizes), spread, pa.nulls(len(found), pa.binary())], schema=schema)
     if counts.any():
@@ -241,7 +242,7 @@ def _labelled(documents: DataFrame, percent: int, of: Sets) -> tuple[DataFrame,
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     with bucketed(unique, "node", buckets) as texts:
         profile = stored(texts.select("node", "text").mapInArrow(
-            partial(_profile, of=of), "node long, n long, spread array<int>, counts binary"))
+            partial(_profile, of=of), "node long, n long, spread array<smallint>, counts binary"))
         total = profile.agg(F.sum("n")).first()[0]
         if not total:
             groups = spark.createDataFrame([], "node long, root long")
