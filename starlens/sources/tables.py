@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starlens.sources.checkpoints import work_folder
 
@@ -65,7 +66,7 @@ def replace_partition(df: DataFrame, path: str, column: str, value: object) -> N
             write_partitions(rows.withColumn(column, F.lit(value)), path, column)
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The table at ``path``, or None when nothing has been written there yet."""
     try:
         reader = spark.read.format(FORMAT)

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from starlens.functions.calendar import month_end
 from starlens.functions.money import MONEY, money, ratio_money
-from starlens.operators.merge import current_version
 from starlens.operators.ranking import top_n
 from starlens.sources.star import with_customers, with_products
-from starlens.streaming.incremental import new_distinct_pairs, run_to_end, update_state
+from starlens.streaming.incremental import new_distinct_pairs, read_state, run_to_end, update_state
 
 FACT_SCHEMA = ("order_number string, product_key bigint, customer_key bigint, order_date date, "
                "ship_date date, due_date date, sales_amount decimal(18,4), quantity int, "
@@ -34,7 +33,8 @@ def _dated(df: DataFrame) -> DataFrame:
 
 
 def _paths(state_root: str) -> tuple[str, str, str]:
-    root = state_root.rstrip("/")
+    # States of whole versions, as written before, lie directly in the root; a first run here reads the stream anew.
+    root = f"{state_root.rstrip('/')}/merged"
     return f"{root}/state", f"{root}/seen", f"{root}/_checkpoint"
 
 
@@ -42,6 +42,7 @@ def _grouped_with_orders(spark: SparkSession, stream: DataFrame, state_root: str
                          sums: dict[str, str]) -> DataFrame:
     """Keep per-key sums and exact distinct order counts current; return the state."""
     state_path, seen_path, checkpoint = _paths(state_root)
+    kinds = dict.fromkeys([*sums, "total_orders"], "sum")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy(*keys).agg(*[F.sum(src).alias(dst) for dst, src in sums.items()])
@@ -50,16 +51,15 @@ def _grouped_with_orders(spark: SparkSession, stream: DataFrame, state_root: str
         cond = [partial[k].eqNullSafe(counts[k]) for k in keys]
         partial = partial.join(counts, cond, "left").select(
             *[partial[k] for k in keys], *sums, F.coalesce("total_orders", F.lit(0)).alias("total_orders"))
-        update_state(spark, state_path, partial, keys, {**{d: "sum" for d in sums}, "total_orders": "sum"},
-                     batch_id)
+        update_state(spark, state_path, partial, keys, kinds, batch_id)
 
     run_to_end(stream, handle, checkpoint)
-    return _state(spark, state_path, stream.groupBy(*keys).agg(*[F.sum(src).alias(dst) for dst, src in sums.items()], F.count(F.lit(1)).alias("total_orders")))
+    return _state(spark, state_path, keys, kinds, stream.groupBy(*keys).agg(*[F.sum(src).alias(dst) for dst, src in sums.items()], F.count(F.lit(1)).alias("total_orders")))
 
 
-def _state(spark: SparkSession, path: str, shape: DataFrame) -> DataFrame:
+def _state(spark: SparkSession, path: str, keys: list[str], kinds: dict[str, str], shape: DataFrame) -> DataFrame:
     """The current state, without rows but with the columns of ``shape`` if no line has counted yet."""
-    state = current_version(spark, path)
+    state = read_state(spark, path, keys, kinds)
     return state if state is not None else spark.createDataFrame([], shape.schema)
 
 
@@ -94,13 +94,14 @@ def _grouped(spark: SparkSession, stream: DataFrame, state_root: str, keys: list
              measures: dict[str, tuple[str, object]]) -> DataFrame:
     """Keep per-key measures current; ``measures`` maps name -> (merge kind, batch expression)."""
     state_path, _, checkpoint = _paths(state_root)
+    kinds = {name: kind for name, (kind, _) in measures.items()}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy(*keys).agg(*[expr.alias(name) for name, (_, expr) in measures.items()])
-        update_state(spark, state_path, partial, keys, {n: k for n, (k, _) in measures.items()}, batch_id)
+        update_state(spark, state_path, partial, keys, kinds, batch_id)
 
     run_to_end(stream, handle, checkpoint)
-    return _state(spark, state_path, stream.groupBy(*keys).agg(*[expr.alias(name) for name, (_, expr) in measures.items()]))
+    return _state(spark, state_path, keys, kinds, stream.groupBy(*keys).agg(*[expr.alias(name) for name, (_, expr) in measures.items()]))
 
 
 def streaming_top_products(spark: SparkSession, folder: str, products: DataFrame, state_root: str,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starlens import read_star
 from starlens.plans import overview as ov
 from starlens.streaming import sales_stream as ss
-from starlens.streaming.incremental import new_distinct_pairs
+from starlens.streaming.incremental import new_distinct_pairs, read_state, update_state, versions_for
 
 
 def _split(spark, odd_dir, folder, parts, start=0):
@@ -84,3 +86,32 @@ def test_seen_pairs_replay_writes_the_same_version(spark, tmp_path):
     # A batch replayed after a stop sees the same history and records the same pairs.
     assert _rows(new_distinct_pairs(spark, seen, second, ["g"], "o", 1)) == fresh == [(2, "a"), (None, "c")]
     assert spark.read.parquet(seen).count() == 5
+
+
+def test_versions_hold_each_batch_once():
+    held = {}
+    for batch in range(70):
+        first = versions_for(batch)[1] if len(versions_for(batch)) > 1 else -1
+        held[batch] = list(range(first + 1, batch + 1))
+        assert sorted(b for v in versions_for(batch) for b in held[v]) == list(range(batch + 1))
+        assert len(versions_for(batch)) <= (batch + 1).bit_length()
+
+
+def test_state_of_many_batches_with_gaps_and_replays(spark, tmp_path):
+    path, kinds = str(tmp_path / "state"), {"total": "sum", "least": "min", "most": "max"}
+    schema = "k int, total decimal(18,2), least int, most int"
+    totals = {}
+    for batch in range(9):
+        keys = [] if batch in (0, 5) else [batch % 3, None]  # two batches without rows
+        rows = spark.createDataFrame([(k, Decimal(batch) if k != 1 else None, batch, batch) for k in keys], schema)
+        for _ in range(1 + batch % 2):  # every other batch is replayed after a stop
+            update_state(spark, path, rows, ["k"], kinds, batch)
+        for k in keys:
+            total, least, _ = totals.get(k, (None, batch, batch))
+            totals[k] = ((total or 0) + batch if k != 1 else None, least, batch)
+        state = read_state(spark, path, ["k"], kinds)
+        assert (state is None) == (not totals)
+        if totals:
+            assert {r[0]: tuple(r[1:]) for r in state.collect()} == totals
+    own = spark.read.parquet(f"{path}/version=8")
+    assert own.count() == 2  # a version of an even batch holds that batch's keys only
