@@ -33,15 +33,21 @@ def final_messages(events: DataFrame) -> DataFrame:
     """Fold ``conv_id, message, seq, kind, role, text`` into one row per message: ``conv_id, message, role, text``.
 
     Null texts add nothing; a message without a role has an empty one. Events of equal
-    ``seq`` apply in the order of kind, then text. Messages come from their events however
-    the log is split over files.
+    ``seq`` apply in the order of kind (delta, edit, regenerate), then text, so that what
+    replaces a text also replaces what was streamed at the same moment. Events without
+    ``seq`` come first. An event that the log holds twice applies once. Messages come from
+    their events however the log is split over files.
     """
-    restart = F.max(F.when(F.col("kind").isin("edit", "regenerate"), F.col("seq"))).over(Window.partitionBy("conv_id", "message"))
-    live = events.withColumn("live", (F.col("kind") != "start") & (F.col("kind") != "regenerate") & F.coalesce(F.col("seq") >= restart, F.lit(True)))
-    pieces = F.sort_array(F.collect_list(F.when(F.col("live"), F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text")))))
-    return live.groupBy("conv_id", "message").agg(
-        F.coalesce(F.max(F.when(F.col("kind") == "start", F.col("role"))), F.lit("")).alias("role"),
-        F.array_join(F.transform(pieces, lambda p: p["text"]), "").alias("text"))
+    moment = F.struct("seq", "kind")
+    restart = F.max(F.when(F.col("kind").isin("edit", "regenerate"), moment)).over(Window.partitionBy("conv_id", "message"))
+    live = events.withColumn("live", F.col("kind").isin("delta", "edit") & F.coalesce(moment >= restart, F.lit(True)))
+    pieces = F.sort_array(F.collect_set(F.when(F.col("live"), F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text")))))
+    rows = live.groupBy("conv_id", "message").agg(
+        F.coalesce(F.max(F.when(F.col("kind") == "start", F.col("role"))), F.lit("")).alias("role"), pieces.alias("pieces"))
+    # Edits among the pieces are of one moment and come first; the last of them stands.
+    edits = F.size(F.filter("pieces", lambda p: p["kind"] == "edit"))
+    standing = F.slice("pieces", F.greatest(edits, F.lit(1)), F.greatest(F.size("pieces"), F.lit(1)))
+    return rows.select("conv_id", "message", "role", F.array_join(F.transform(standing, lambda p: p["text"]), "").alias("text"))
 
 
 def format_conversations(messages: DataFrame, learn_from: str = "assistant") -> DataFrame:

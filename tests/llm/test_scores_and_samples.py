@@ -142,6 +142,66 @@ def test_event_log_folds_into_formatted_turns(spark):
     assert got == {1: ([("user", "hello you"), ("assistant", marks)], marks), 2: ([("assistant", "")], "")}
 
 
+def test_events_of_one_moment_and_repeated_events(spark):
+    """Made-up logs: ``seq`` ties between streamed text and what replaces it, and events delivered twice."""
+    schema = "conv_id long, message int, seq int, kind string, role string, text string"
+    logs = {
+        1: ([(1, "delta", "old"), (1, "edit", "new")], "new"),
+        2: ([(1, "delta", "draft"), (1, "regenerate", None), (2, "delta", "answer")], "answer"),
+        3: ([(1, "delta", "ha"), (1, "delta", "ha"), (2, "delta", "ha")], "haha"),
+        4: ([(2, "edit", "b"), (2, "edit", "a"), (3, "delta", "!")], "b!"),
+        5: ([(None, "delta", "first "), (1, "delta", "then")], "first then"),
+        6: ([(1, "edit", None), (2, "delta", None)], ""),
+        7: ([(1, "edit", "kept"), (1, "regenerate", None)], ""),
+    }
+    events = [(conv, 1, seq, kind, None, text) for conv, (log, _) in logs.items() for seq, kind, text in log]
+    got = final_messages(spark.createDataFrame(events[::-1], schema).repartition(5)).collect()
+    assert {r.conv_id: r.text for r in got} == {conv: text for conv, (_, text) in logs.items()}
+    assert final_messages(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_licences_of_wrapped_headers_and_whole_licence_files(spark):
+    gpl = """#!/usr/bin/env python
+# Copyright (C) 2020  A. Writer
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+
+print(1)"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */
+
+int main() {}"""
+    apache = """
+                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+
+   1. Definitions.
+
+      "License" shall mean the terms and conditions for use, reproduction,
+      and distribution as defined by Sections 1 through 9 of this document."""
+    lesser = "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Everyone is permitted to copy."
+    files = {"x/gpl.py": (gpl, "GPL-3.0"), "x/gpl2.py": (gpl.replace("version 3", "version 2"), "GPL-2.0"), "x/mpl.c": (mpl, "MPL-2.0"),
+             "ap/LICENSE": (apache, "Apache-2.0"), "ap/src/a.py": ("code", "Apache-2.0"), "le/COPYING": (lesser, "LGPL-3.0"), "le/b.py": (None, "LGPL-3.0"),
+             "s/a.py": ("# SPDX-License-Identifier: MIT\ncode", "MIT"), "s/b.py": ("// SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"),
+             "s/c.py": ("# SPDX-License-Identifier: Unheard-Of-1.0", None), "s/d.py": ("Copyright 2020 A. Writer. All rights reserved.", None)}
+    rows = [(path, text) for path, (text, _) in files.items()]
+    got = {r.path: r.licence for r in scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {path: licence for path, (_, licence) in files.items()}
+    twice = spark.createDataFrame([("p/a", "Released under the MIT License."), ("p/a", "code"), (None, "Released under the MIT License.")], "path string, text string")
+    assert sorted((str(r.path), str(r.licence)) for r in scan_licences(twice).collect()) == [("None", "MIT"), ("p/a", "MIT"), ("p/a", "None")]
+
+
 def test_licences_come_from_notices_and_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/LICENSE", "Licensed under the Apache License, Version 2.0."),
              ("a/y.py", "text\nLicensed under CC BY-NC 4.0.\nmore"), ("z.py", None), (None, "code"), ("a/d/q.py", "a driving licence is no notice")]
