@@ -9,7 +9,7 @@ Everything is built from Spark SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Usual notices, file headers and headings of common licences, by SPDX identifier.
@@ -82,19 +82,20 @@ def _weights(rows: DataFrame, key: str, rarity: DataFrame, n: int) -> DataFrame:
     return rows.join(norms, key).select(key, "term", (F.col("weight") / F.col("norm")).alias("weight"))
 
 
-def match_notices(notices: DataFrame, spark: SparkSession) -> DataFrame:
-    """``text, licence, cosine`` for each distinct notice that is close enough to a known licence.
+def match_notices(notices: DataFrame) -> DataFrame:
+    """``notice, licence, cosine`` for each notice of ``notice, text`` that is close enough to a known licence.
 
+    ``notice`` is a number that stands for the text, so that only single terms are moved. A
+    repeated notice has all its counts multiplied alike, which leaves its cosine as it is.
     Ties go to the first licence by name.
     """
-    known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(TEMPLATES)], "template int, licence string, text string")
+    known = notices.sparkSession.createDataFrame([(i, name, text) for i, (name, text) in enumerate(TEMPLATES)], "template int, licence string, text string")
     rarity = known.select("template", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
     templates = _weights(known, "template", rarity, len(TEMPLATES)).withColumnRenamed("weight", "other").join(known.select("template", "licence"), "template")
-    lines = notices.select("text").distinct().withColumn("notice", F.col("text"))
-    found = (_weights(lines, "notice", rarity, len(TEMPLATES)).join(F.broadcast(templates), "term")
+    found = (_weights(notices, "notice", rarity, len(TEMPLATES)).join(F.broadcast(templates), "term")
              .groupBy("notice", "template", "licence").agg(F.sum(F.col("weight") * F.col("other")).alias("cosine")).where(F.col("cosine") >= LEAST_COSINE))
     best = found.groupBy("notice").agg(F.min(F.struct((-F.round("cosine", 9)).alias("far"), "licence")).alias("best"))
-    return best.select(F.col("notice").alias("text"), "best.licence", (-F.col("best.far")).alias("cosine"))
+    return best.select("notice", "best.licence", (-F.col("best.far")).alias("cosine"))
 
 
 def scan_licences(files: DataFrame) -> DataFrame:
@@ -105,13 +106,12 @@ def scan_licences(files: DataFrame) -> DataFrame:
     text is searched. The closest notice wins, then the first licence by name. Null texts
     have no notice, null paths no folder. Rows of one path are judged each by their own text.
     """
-    spark = files.sparkSession
     speaks = lambda x: x.rlike(NOTICE)
     paragraphs = F.filter(F.split(F.coalesce("text", F.lit("")), GAP, -1), speaks)
     notices = F.flatten(F.transform(paragraphs, lambda p: F.array_distinct(F.concat(F.array(p), F.filter(F.split(p, "\n", -1), speaks)))))
     files = files.select("path", F.xxhash64("path", "text").alias("file"), notices.alias("notices"), F.regexp_extract("path", "^(.*)/[^/]*$", 1).alias("folder"))
-    found = match_notices(files.select(F.explode("notices").alias("text")), spark)
-    marked = files.where(F.size("notices") > 0).select("path", "file", "folder", F.explode("notices").alias("text")).join(found, "text")
+    noticed = files.select("path", "file", "folder", F.explode("notices").alias("text")).withColumn("notice", F.xxhash64("text"))
+    marked = noticed.drop("text").join(match_notices(noticed.select("notice", "text")), "notice")
     own = marked.groupBy("file").agg(F.min(F.struct((-F.col("cosine")).alias("far"), "licence")).alias("own"))
     holders = (marked.where(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE))
                .groupBy("folder").agg(F.min(F.struct((-F.col("cosine")).alias("far"), "licence")).alias("above")))
