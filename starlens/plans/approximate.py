@@ -1,13 +1,13 @@
 """Estimates for very large histories: sketches instead of exact distinct counts and sorts.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose partial
-sketches merge map-side, and quantiles use ``percentile_approx`` (a mergeable
+Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``), which start as short
+lists and merge map-side, and quantiles use ``percentile_approx`` (a mergeable
 Greenwald-Khanna summary), so no step needs a global sort or a per-group value set.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.calendar import month_end
@@ -17,6 +17,16 @@ from starlens.sources.star import SalesStar, dated_lines
 QUANTILE_ACCURACY = 1000
 
 
+def _distinct(column: str, precision: int) -> Column:
+    """Estimated distinct non-null values; the relative standard error is about 1 / sqrt(2 ** precision).
+
+    A sketch that was never merged estimates from the order of its values. Merging it with
+    itself gives the estimate that any split of the input leads to.
+    """
+    sketch = F.hll_sketch_agg(column, precision)
+    return F.coalesce(F.hll_sketch_estimate(F.hll_union(sketch, sketch)), F.lit(0))
+
+
 def approx_order_value_percentiles(star: SalesStar, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per month: exact order count and estimated median and 90th percentile order value."""
     orders = (dated_lines(star).where(F.col("order_number").isNotNull())
@@ -29,33 +39,33 @@ def approx_order_value_percentiles(star: SalesStar, accuracy: int = QUANTILE_ACC
     ).orderBy("month_end")
 
 
-def approx_product_customer_reach(star: SalesStar, rsd: float = 0.01) -> DataFrame:
+def approx_product_customer_reach(star: SalesStar, precision: int = 12) -> DataFrame:
     """Per fact product_key: exact line count and estimated distinct buying customers."""
     lines = star.sales.where(F.col("order_date").isNotNull() & F.col("product_key").isNotNull())
     return lines.groupBy("product_key").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.approx_count_distinct("customer_key", rsd).alias("_est"),
+        _distinct("customer_key", precision).alias("_est"),
     ).select("product_key", "line_count", F.least("_est", "line_count").cast("bigint").alias("approx_customers")) \
         .orderBy("product_key")
 
 
-def approx_monthly_active_customers(star: SalesStar, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_active_customers(star: SalesStar, precision: int = 14) -> DataFrame:
     """Per month: estimated distinct buying customers and distinct orders."""
     lines = star.sales.where(F.col("order_date").isNotNull())
     return lines.groupBy(month_end("order_date").alias("month_end")).agg(
-        F.approx_count_distinct("customer_key", rsd).cast("double").alias("est_customers"),
-        F.approx_count_distinct("order_number", rsd).cast("double").alias("est_orders"),
+        _distinct("customer_key", precision).cast("double").alias("est_customers"),
+        _distinct("order_number", precision).cast("double").alias("est_orders"),
     ).orderBy("month_end")
 
 
-def approx_kpi_distinct_counts(star: SalesStar, rsd: float = 0.01) -> DataFrame:
+def approx_kpi_distinct_counts(star: SalesStar, precision: int = 16) -> DataFrame:
     """One row: exact dated line count and estimated distinct orders, customers, products."""
     lines = star.sales.where(F.col("order_date").isNotNull())
     return lines.agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.approx_count_distinct("order_number", rsd).cast("double").alias("est_orders"),
-        F.approx_count_distinct("customer_key", rsd).cast("double").alias("est_customers"),
-        F.approx_count_distinct("product_key", rsd).cast("double").alias("est_products"),
+        _distinct("order_number", precision).cast("double").alias("est_orders"),
+        _distinct("customer_key", precision).cast("double").alias("est_customers"),
+        _distinct("product_key", precision).cast("double").alias("est_products"),
     )
 
 
