@@ -15,6 +15,7 @@ from starlens.functions.calendar import month_end
 from starlens.functions.money import MONEY, money, ratio_money
 from starlens.operators.ranking import top_n
 from starlens.sources.star import with_customers, with_products
+from starlens.sources.tables import read_table
 from starlens.streaming.incremental import new_distinct_pairs, read_state, run_to_end, update_state
 
 FACT_SCHEMA = ("order_number string, product_key bigint, customer_key bigint, order_date date, "
@@ -22,8 +23,20 @@ FACT_SCHEMA = ("order_number string, product_key bigint, customer_key bigint, or
                "price decimal(18,4), loaded_at timestamp")
 
 
-def read_sales_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The fact as a stream of Parquet files, ``files_per_batch`` files per micro-batch."""
+#: Micro-batches that a first run over a folder takes at most, however many files lie there.
+MOST_BATCHES = 8
+
+
+def read_sales_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The fact as a stream of Parquet files, ``files_per_batch`` files per micro-batch.
+
+    By default a batch takes an eighth of the files in the folder. A batch has a fixed cost and
+    looks through the orders seen before it, so a number of batches that grew with the files
+    would make a long backlog cost more than its size.
+    """
+    if files_per_batch is None:
+        table = read_table(spark, folder, FACT_SCHEMA)
+        files_per_batch = max(1, -(-len(table.inputFiles()) // MOST_BATCHES)) if table is not None else 1
     return spark.readStream.schema(FACT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

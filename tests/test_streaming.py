@@ -77,6 +77,15 @@ def test_stream_resumes_when_more_files_arrive(spark, tmp_path, odd_dir):
     assert _rows(got) == _rows(want)
 
 
+def test_many_files_take_few_batches(spark, tmp_path, odd_dir):
+    folder, state = str(tmp_path / "in"), tmp_path / "state"
+    star = read_star(spark, odd_dir)
+    spark.read.parquet(f"{odd_dir}/fact_sales.parquet").repartition(20, "loaded_at", "order_number").write.parquet(folder)
+    assert len(spark.read.parquet(folder).inputFiles()) > 16
+    assert _rows(ss.streaming_sales_by_country(spark, folder, star.customers, str(state))) == _rows(ov.sales_by_country(star))
+    assert 1 < len(list((state / "merged" / "_checkpoint" / "commits").glob("[0-9]*"))) <= ss.MOST_BATCHES
+
+
 def test_seen_pairs_replay_writes_the_same_version(spark, tmp_path):
     seen = str(tmp_path / "seen")
     first = spark.createDataFrame([(1, "a"), (1, "b"), (None, "a")], "g int, o string")
