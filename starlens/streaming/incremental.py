@@ -73,7 +73,9 @@ def new_distinct_pairs(spark: SparkSession, seen_path: str, batch_pairs: DataFra
         already = prior.join(pairs, [prior[c].eqNullSafe(pairs[c]) for c in cols], "left_semi")
         fresh = pairs.join(already, [pairs[c].eqNullSafe(already[c]) for c in cols], "left_anti")
     _write_version(fresh, seen_path, batch_id)
-    return fresh
+    # Read back what was written, so that history is searched once; no new pairs leave no version.
+    written = read_table(spark, partition_path(seen_path, VERSION, batch_id), fresh.schema)
+    return written if written is not None else spark.createDataFrame([], fresh.schema)
 
 
 def versions_for(last: int, after: int = -1) -> list[int]:
@@ -114,15 +116,7 @@ def run_to_end(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None]
 
     Restarting with the same ``checkpoint`` resumes after the last committed batch.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several aggregates; read its files once.
-        kept = batch.persist()
-        try:
-            handle_batch(kept, batch_id)
-        finally:
-            kept.unpersist()
-
-    query = (stream.writeStream.foreachBatch(handle)
+    query = (stream.writeStream.foreachBatch(handle_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
