@@ -80,3 +80,9 @@ def test_new_jobs_without_sales(spark, tmp_path, sample_dir):
     assert cube.sales_cube_publish(empty, str(tmp_path / "cube")).count() == 0
     assert changes.sales_change_bridge(empty).count() == affinity.customer_product_suggestions(empty).count() == 0
     assert retention.repeat_purchase_prediction(empty, str(tmp_path / "again")).count() == 0
+
+
+def test_suggestions_leave_out_owned_products_in_the_join(spark, sample_dir):
+    suggestions = affinity.customer_product_suggestions(read_star(spark, sample_dir))
+    # A later join with what customers own would first move every candidate.
+    assert "LeftAnti" not in suggestions._jdf.queryExecution().optimizedPlan().toString()
