@@ -10,7 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
-from starlens.llm import frames
+from starlens.llm import frames, graph
 from starlens.llm.graph import components
 from starlens.llm.jaccard_join import one_of_each_group, similar_groups
 from starlens.llm.spot_signatures import fingerprint, likeness
@@ -81,6 +81,31 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 0 if i < 50 else 100 for e in edges for i in e}
 
 
+def test_components_take_few_jobs(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "u long, v long")
+    spark.sparkContext.setJobGroup("components", "")
+    try:
+        assert {r.root for r in components(edges).collect()} == {0}
+    finally:
+        spark.sparkContext.setJobGroup("others", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("components")) <= 25
+
+
+def test_components_of_a_list_longer_than_a_task_takes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LINKS_PER_TASK", 50)
+    pick = random.Random(5)
+    edges = [(pick.randrange(900), pick.randrange(900)) for _ in range(500)] + [(1000, i) for i in range(1001, 1300)]
+    root = list(range(1300))
+    for _ in edges:
+        before = list(root)
+        for u, v in edges:
+            root[u] = root[v] = min(root[u], root[v])
+        if root == before:
+            break
+    got = components(spark.createDataFrame(edges, "u long, v long")).collect()
+    assert sorted(tuple(r) for r in got) == sorted((n, root[n]) for n in {n for u, v in edges if u != v for n in (u, v)})
+
+
 @pytest.mark.parametrize("size", [0, 1, 255, 256, 257, 3000])
 @pytest.mark.parametrize("high", [1, 2, 50_000, 2**32 - 1])
 def test_packed_integers_come_back(size, high):
