@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from starlens.functions.calendar import age_in_years, as_date, month_boundaries, month_end
 from starlens.functions.labels import customer_segment, full_name, product_segment
 from starlens.functions.money import MONEY, percent_of
-from starlens.operators.ranking import add_ntile
+from starlens.operators.ranking import add_ntile, tile_by_ends, tile_ends
 from starlens.plans.entity_reports import (
     CUSTOMER_GROUP,
     PRODUCT_GROUP,
@@ -25,7 +26,9 @@ from starlens.plans.entity_reports import (
     per_matched_key,
     product_report_from_lines,
 )
+from starlens.sources.checkpoints import work_folder
 from starlens.sources.star import SalesStar, dated_lines
+from starlens.sources.tables import replace_table
 
 
 def _sum_money(c: str | Column) -> Column:
@@ -201,17 +204,17 @@ MONTHLY_CUSTOMER_COLUMNS = [
 ]
 
 
-def month_end_states(lines: DataFrame, dim: DataFrame, key: str, first_month: dt.date | str,
-                     last_month: dt.date | str, names: Sequence[str]) -> DataFrame:
-    """Per matched key and month end of a period: first and last line date and sales over
-    the key's lines dated on or before that month end.
+def month_end_spans(lines: DataFrame, dim: DataFrame, key: str, first_month: dt.date | str,
+                    last_month: dt.date | str, names: Sequence[str]) -> DataFrame:
+    """Per matched key and stretch of months without new lines: first and last line date and
+    sales over the key's lines dated on or before the month ends of the stretch.
 
     Lines are summed per (matched key, month); lines before the first month end count
-    from that month on. Each (key, month) row is spread over its month and the months
-    before the key's next row (or up to last_month), so every key gets every month end
-    from its first bucket on in one pass. Both windows partition by key alone, so the
-    per-key rows are shuffled once and a key's partition holds one row per month.
-    ``names`` are the output names of the three measures (first date, last date, sales).
+    from that month on. Each (key, month) row holds for its month and the months before the
+    key's next row (or up to last_month): ``_from`` and ``_to`` are the first days of the
+    first and last of these. The window partitions by key alone, and a key's partition
+    holds one row per month. ``names`` are the output names of the three measures (first
+    date, last date, sales).
     """
     first, last, sales = names
     first_end = month_end(as_date(first_month))
@@ -222,47 +225,78 @@ def month_end_states(lines: DataFrame, dim: DataFrame, key: str, first_month: dt
         {"m_first": (F.min, "order_date"), "m_last": (F.max, "order_date"), "m_sales": (F.sum, "sales_amount")},
         by=["month_end"])
     by_month = Window.partitionBy("_group_key").orderBy("month_end")
-    stop = F.coalesce(F.add_months(F.trunc("_following", "month"), -1), F.trunc(last_end, "month"))
-    spread = per_month.withColumn("_following", F.lead("month_end").over(by_month)).select(
-        "_group_key", "m_first", "m_last", "m_sales",
-        F.posexplode(F.sequence(F.trunc("month_end", "month"), stop, F.expr("INTERVAL 1 MONTH")))
-        .alias("_pos", "month_start"),
-    )
-    own = F.col("_pos") == 0
-    grid = spread.select(
-        "_group_key", F.last_day("month_start").alias("month_end"),
-        F.when(own, F.col("m_first")).alias("m_first"), F.when(own, F.col("m_last")).alias("m_last"),
-        F.when(own, F.col("m_sales")).alias("m_sales"),
-    )
     upto = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return grid.select(
-        "_group_key", "month_end",
+    following = F.trunc(F.lead("month_end").over(by_month), "month")
+    return per_month.select(
+        "_group_key", F.trunc("month_end", "month").alias("_from"),
+        F.coalesce(F.add_months(following, -1), F.trunc(last_end, "month")).alias("_to"),
         F.min("m_first").over(upto).alias(first),
         F.max("m_last").over(upto).alias(last),
         F.sum("m_sales").over(upto).alias(sales),
     )
 
 
+def each_month_end(spans: DataFrame) -> DataFrame:
+    """A row with ``month_end`` for every month of every span; no row moves."""
+    months = F.explode(F.sequence("_from", "_to", F.expr("INTERVAL 1 MONTH")))
+    return spans.withColumn("_month", months).withColumn("month_end", F.last_day("_month")).drop("_from", "_to", "_month")
+
+
+def _per_age(births: str, day: str) -> Column:
+    """``age`` on ``day`` and number of ``copies`` of a customer's rows, one struct for each distinct age.
+
+    Nearly all customers have one birthdate, which needs no comparison.
+    """
+    age = lambda birth: age_in_years(birth["birthdate"], F.col(day))
+    only = F.get(births, F.lit(0))
+    copies = lambda years: F.aggregate(F.filter(births, lambda b: age(b).eqNullSafe(years)), F.lit(0).cast("bigint"), lambda n, b: n + b["copies"])
+    several = F.transform(F.array_distinct(F.transform(births, age)), lambda years: F.struct(years.alias("age"), copies(years).alias("copies")))
+    return F.when(F.size(births) == 1, F.array(F.struct(age(only).alias("age"), only["copies"].alias("copies")))).otherwise(several)
+
+
 def monthly_customer_segments(star: SalesStar, first_month: dt.date | str,
-                              last_month: dt.date | str) -> DataFrame:
+                              last_month: dt.date | str, by_customer: bool = False) -> DataFrame:
     """Customer report rows (dates, sales, decile, segment) at every month end of a period.
 
     Each month end M sees only lines dated on or before M, exactly as a separate customer
-    report for M would. All months are computed in one job (``month_end_states``) and
-    deciles are ranked within each month by the distributed ranking.
+    report for M would. What is moved and stored is one row for each month a customer buys
+    in (``month_end_spans``). The far more rows of all month ends are worked out from these
+    where they are needed and get their deciles in place. With ``by_customer`` they are
+    dealt out by ranges of ``customer_key``, so that sorting by it moves none of them.
     """
-    state = month_end_states(dated_lines(star), star.customers, "customer_key", first_month, last_month,
-                             ["first_order_date", "last_order_date", "total_sales"])
-    return customer_segments_at(state, star.customers, "month_end").select(*MONTHLY_CUSTOMER_COLUMNS)
+    spark = star.sales.sparkSession
+    spans = month_end_spans(dated_lines(star), star.customers, "customer_key", first_month, last_month,
+                            ["first_order_date", "last_order_date", "total_sales"])
+    name = ["customer_key", "customer_number", "customer_name"]
+    people = star.customers.withColumn("customer_name", full_name("first_name", "last_name")).groupBy(*name, "birthdate").agg(
+        F.count(F.lit(1)).alias("copies")).groupBy(*name).agg(F.collect_list(F.struct("birthdate", "copies")).alias("_births"))
+    known = spans.join(people, F.col("_group_key") == F.col("customer_key"), "left").drop("customer_key").withColumnRenamed("_group_key", "customer_key")
+    # Unmatched lines form one group without a birthdate, whose name parts read as empty text around the space.
+    nobody = F.array(F.struct(F.lit(None).cast("date").alias("birthdate"), F.lit(1).cast("bigint").alias("copies")))
+    known = known.withColumns({
+        "customer_name": F.when(F.col("customer_key").isNull(), F.lit(" ")).otherwise(F.col("customer_name")),
+        "_births": F.coalesce("_births", nobody),
+    })
+    known = replace_table(known, work_folder(spark, "month_spans", uuid4().hex))
+
+    def rows(spans: DataFrame) -> DataFrame:
+        # Rows of one key whose birthdates give the same age on the day form one report group.
+        aged = each_month_end(spans).select("*", F.inline(_per_age("_births", "month_end"))).drop("_births")
+        return aged.withColumn("total_sales", (F.col("total_sales") * F.col("copies").cast("decimal(20,0)")).cast(MONEY)).drop("copies")
+
+    tiles = {"value": "total_sales", "ties": CUSTOMER_GROUP, "k": 10, "day": "month_end"}
+    ends = tile_ends(rows(known), **tiles)
+    tiled = tile_by_ends(rows(known.repartitionByRange("customer_key") if by_customer else known), ends, **tiles, tile_col="sales_decile")
+    return _with_customer_segment(tiled, "month_end").select(*MONTHLY_CUSTOMER_COLUMNS)
 
 
 def monthly_product_segment_snapshots(star: SalesStar, first_month: dt.date | str = "2019-01-01",
                                       last_month: dt.date | str = "2025-12-01") -> DataFrame:
     """Product segment counts and revenue at every month end from first_month to last_month,
     each month end using only the lines dated up to it, as a product report for it would."""
-    state = month_end_states(dated_lines(star), star.products, "product_key", first_month, last_month,
-                             ["first_sale_date", "last_sale_date", "total_sales"])
-    rows = product_segments_at(state, star.products, "month_end")
+    spans = month_end_spans(dated_lines(star), star.products, "product_key", first_month, last_month,
+                            ["first_sale_date", "last_sale_date", "total_sales"])
+    rows = product_segments_at(each_month_end(spans), star.products, "month_end")
     return rows.groupBy("month_end", "product_segment").agg(
         F.count(F.lit(1)).alias("products"), _sum_money("total_sales").alias("total_sales"),
     ).orderBy("month_end", "product_segment")
@@ -292,7 +326,10 @@ def customer_segments_at(state: DataFrame, customers: DataFrame, day: str) -> Da
         F.sum("total_sales").cast(MONEY).alias("total_sales"),
     )
     order = [F.desc_nulls_last("total_sales")] + [F.asc_nulls_first(g) for g in CUSTOMER_GROUP]
-    tiled = add_ntile(per_group, order, 10, "sales_decile", partition_by=[day])
+    return _with_customer_segment(add_ntile(per_group, order, 10, "sales_decile", partition_by=[day]), day)
+
+
+def _with_customer_segment(tiled: DataFrame, day: str) -> DataFrame:
     return tiled.withColumns({
         "active_months": (month_boundaries("first_order_date", "last_order_date") + 1).cast("bigint"),
         "recency_in_months": month_boundaries("last_order_date", F.col(day)),
@@ -316,7 +353,7 @@ def customer_report_history(star: SalesStar, first_month: dt.date | str, last_mo
     DataFrame with ``customer_key``) only selects whose rows are returned, so a short
     list still gets the deciles it would have in the full report.
     """
-    rows = monthly_customer_segments(star, first_month, last_month)
+    rows = monthly_customer_segments(star, first_month, last_month, by_customer=True)
     if customers is not None:
         wanted = customers.select("customer_key").distinct()
         rows = rows.join(wanted, rows["customer_key"].eqNullSafe(wanted["customer_key"]), "left_semi")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starlens.operators.merge import first_per_key
-from starlens.operators.ranking import add_ntile, rank_globally, top_n_per_group
+from starlens.operators.ranking import add_ntile, rank_globally, tile_by_ends, tile_ends, top_n_per_group
 
 
 def _rows(n, seed=3):
@@ -73,3 +74,15 @@ def test_first_per_key_on_a_hot_key_spread_over_tasks(spark):
     df = spark.createDataFrame(rows, "k int, score int, name string").repartition(9)
     got = {r.k: (r.score, r.name) for r in first_per_key(df, ["k"], [F.col("score"), F.col("name")]).collect()}
     assert got == {1: (None, "zz"), 2: (5, "a"), 3: (None, "c")}
+
+
+def test_tiles_from_their_ends_equal_tiles_from_ranks(spark):
+    # Made-up rows: many ties, NULLs, returns below zero, and a day with fewer rows than tiles.
+    rows = [(day, None if i % 17 == 0 else Decimal(i * i % 41 - 9) / 4, i if i % 13 else None, str(i))
+            for day, n in (("a", 207), ("b", 6), (None, 40)) for i in range(n)]
+    df = spark.createDataFrame(rows, "day string, value decimal(18,2), one int, other string")
+    order = [F.desc_nulls_last("value"), F.asc_nulls_first("one"), F.asc_nulls_first("other")]
+    want = add_ntile(df, order, 10, "tile", partition_by=["day"])
+    tiles = {"value": "value", "ties": ["one", "other"], "k": 10, "day": "day"}
+    got = tile_by_ends(df, tile_ends(df, **tiles), **tiles, tile_col="tile")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))

@@ -114,3 +114,14 @@ def test_monthly_product_snapshots_equal_independent_reports(spark, odd_dir):
                                                     F.sum("total_sales").cast("decimal(18,2)").alias("s")).collect():
             want[(m, r.product_segment)] = (r.c, r.s)
     assert rows == want
+
+
+def _moves_after_months_are_spread(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("Generate explode(sequence")]
+    return above.count("Exchange") - above.count("BroadcastExchange")
+
+
+def test_history_moves_months_with_purchases_and_not_all_month_ends(spark, odd_dir):
+    got = sg.customer_report_history(read_star(spark, odd_dir), "2023-01-01", "2023-04-01")
+    assert _moves_after_months_are_spread(got) == 0
