@@ -125,3 +125,9 @@ def _moves_after_months_are_spread(df) -> int:
 def test_history_moves_months_with_purchases_and_not_all_month_ends(spark, odd_dir):
     got = sg.customer_report_history(read_star(spark, odd_dir), "2023-01-01", "2023-04-01")
     assert _moves_after_months_are_spread(got) == 0
+
+
+def test_snapshots_move_counts_and_not_all_month_ends(spark, odd_dir):
+    got = sg.monthly_segment_snapshots(read_star(spark, odd_dir), "2023-01-01", "2023-04-01")
+    # Only the few totals of months and segments are dealt out and sorted.
+    assert _moves_after_months_are_spread(got) == 2
