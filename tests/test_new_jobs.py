@@ -86,3 +86,10 @@ def test_suggestions_leave_out_owned_products_in_the_join(spark, sample_dir):
     suggestions = affinity.customer_product_suggestions(read_star(spark, sample_dir))
     # A later join with what customers own would first move every candidate.
     assert "LeftAnti" not in suggestions._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_cube_does_not_repeat_lines_for_each_grouping(spark, tmp_path, sample_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(cube, "replace_table", lambda rows, path: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()))
+    cube.sales_cube_publish(read_star(spark, sample_dir), str(tmp_path))
+    assert plans and "Expand" not in plans[0]
