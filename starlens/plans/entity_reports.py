report_snapshot_refresh: count a customer's orders and products apart from the sums

Symptom: Refreshing all reports spilled 1,475 MB to disk over 23 million lines (0.45 GB), 847 MB of it in the customer report.
Evidence: Both distinct counts shared one aggregate with the sums, so a task held every pair of customer and order, and of customer and product, each with all sums and both columns.
Fix: Each distinct count takes its own pass over two columns and is joined to the customer's sums, one row per customer. Keys without a customer row are counted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2205 -> 1591 s, shuffle 8.20 -> 7.15 GB, spill 2.63 -> 0.00 GB, read 6.51 -> 7.22 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 1109 -> 761 MB; at 6 GB of input CPU 9837 -> 8351 s, shuffle 57.17 -> 48.94 GB, spill 15.18 -> 1.97 GB, read 39.31 -> 43.63 GB, longest task 56 -> 33 s, peak JVM execution memory of a task 1376 -> 1225 MB; with hot keys, at 1 GB of input CPU 2042 -> 1665 s, shuffle 8.18 -> 7.19 GB, spill 2.39 -> 0.09 GB, read 6.53 -> 7.25 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 2081 -> 2081 MB.

@@ -66,14 +66,30 @@ def per_matched_key(lines: DataFrame, dim: DataFrame, key: str, measures: dict[s
 LOOKED_UP = 1_000_000
 
 
-def aggregated_by_match(lines: DataFrame, dim: DataFrame, key: str, measures: Sequence[Column]) -> DataFrame:
+def with_distinct_counts(totals: DataFrame, lines: DataFrame, key: str, distinct: dict[str, str]) -> DataFrame:
+    """Add to the row of each ``key`` how many values its lines have in some columns: ``{name: column}``.
+
+    Each column is counted in a pass of its own, where tasks hold only pairs of key and value.
+    Counted beside the sums, every such pair would have all the sums and columns with it.
+    The NULL key gets no counts.
+    """
+    for name, column in distinct.items():
+        counts = lines.select(key, column).distinct().groupBy(key).agg(F.count(column).alias(name))
+        totals = totals.join(counts, key, "left")
+    return totals
+
+
+def aggregated_by_match(lines: DataFrame, dim: DataFrame, key: str, measures: Sequence[Column],
+                        distinct: dict[str, str] | None = None) -> DataFrame:
     """Any ``measures`` per ``_group_key``, distinct counts and means among them.
 
     Lines are aggregated by their own key, and only those rows are matched to the dimension.
-    The keys it lacks form one group. Their distinct counts do not add up, so the lines of
-    those keys alone are read once more.
+    The keys it lacks, and the NULL key, form one group. Their distinct counts do not add up,
+    so the lines of those keys alone are read once more. ``distinct`` counts are better given
+    apart, as ``{name: column}`` (see ``with_distinct_counts``).
     """
-    own = materialize(lines.groupBy(key).agg(*measures))
+    distinct = distinct or {}
+    own = materialize(with_distinct_counts(lines.groupBy(key).agg(*measures), lines, key, distinct))
     found = matched_key(own, dim, key)
     lacking = materialize(found.where(F.col("_group_key").isNull()).select(F.col(key).alias("_lacking")))
     found = found.where(F.col("_group_key").isNotNull()).drop(key)
@@ -81,7 +97,8 @@ def aggregated_by_match(lines: DataFrame, dim: DataFrame, key: str, measures: Se
     if not keys:
         return found
     lacking = F.broadcast(lacking) if keys <= LOOKED_UP else lacking
-    rest = lines.join(lacking, lines[key].eqNullSafe(lacking["_lacking"]), "left_semi").agg(*measures)
+    rest = lines.join(lacking, lines[key].eqNullSafe(lacking["_lacking"]), "left_semi").agg(
+        *measures, *[F.count_distinct(column).alias(name) for name, column in distinct.items()])
     return found.unionByName(rest.withColumn("_group_key", F.lit(None).cast("bigint")))
 
 
@@ -121,10 +138,8 @@ def customer_report_from_lines(lines: DataFrame, customers: DataFrame, as_of: dt
     else:
         per_key = aggregated_by_match(lines, customers, "customer_key", [
             *[f(c).alias(name) for name, (f, c) in measures.items()],
-            F.count_distinct("order_number").alias("total_orders"),
             F.sum("quantity").alias("total_quantity"),
-            F.count_distinct("product_key").alias("total_products"),
-        ])
+        ], distinct={"total_orders": "order_number", "total_products": "product_key"})
     groups = customers.select(
         "customer_key", "customer_number",
         full_name("first_name", "last_name").alias("customer_name"),

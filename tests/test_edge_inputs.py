@@ -85,3 +85,27 @@ def test_customers_are_matched_after_lines_are_added_up(spark):
     joins = [line for line in text.splitlines() if "Join" in line]
     assert any("BroadcastHashJoin" in j and "LeftSemi" in j for j in joins)
     assert not any("LeftSemi" in j for j in joins if "SortMergeJoin" in j)
+
+
+def _stored_plans(monkeypatch):
+    """The optimized plans of the rows that reports store on their way, filled as they run."""
+    plans, store = [], entity_reports.materialize
+    monkeypatch.setattr(entity_reports, "materialize", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or store(df))
+    return plans
+
+
+def test_customers_are_counted_apart_from_their_sums(spark, monkeypatch):
+    """No line is repeated with all sums and columns for each of the distinct counts."""
+    plans = _stored_plans(monkeypatch)
+    entity_reports.customer_report(fixture_star(spark), AS_OF)
+    assert "Aggregate" in plans[0] and "Expand" not in plans[0]
+
+
+def test_distinct_counts_of_lines_without_keys_or_values(spark):
+    """Null values are not counted; the null key and those without a dimension row are one group."""
+    lines = spark.createDataFrame([(1, "a", 5), (1, "a", 5), (1, "b", None), (2, None, 7), (3, "a", 7), (None, "a", 8), (None, "c", 7)], "k long, o string, p long")
+    dim = spark.createDataFrame([(1,), (1,), (2,), (4,)], "k long")
+    count = lambda rows: entity_reports.aggregated_by_match(rows, dim, "k", [F.count("*").alias("n")], distinct={"orders": "o", "products": "p"})
+    got = count(lines).select("_group_key", "n", "orders", "products")
+    assert {tuple(r) for r in got.collect()} == {(1, 3, 2, 1), (2, 1, 0, 1), (None, 3, 2, 2)} and got.count() == 3
+    assert count(lines.limit(0)).count() == 0
