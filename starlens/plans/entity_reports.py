product_report: count a product's orders and customers apart from the sums

Symptom: The product report spilled 627 MB to disk over 23 million lines (0.45 GB).
Evidence: Both distinct counts shared one aggregate with the sums, so a task held every pair of product and order, and of product and customer, each with all sums and both columns: up to 1,243 MB.
Fix: Each distinct count takes its own pass over two columns and is joined to the product's sums, as in the customer report.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 760 -> 358 s, shuffle 1.33 -> 0.89 GB, spill 1.36 -> 0.00 GB, read 0.83 -> 1.11 GB, longest task 37 -> 5 s, peak JVM execution memory of a task 1109 -> 369 MB; at 6 GB of input CPU 3134 -> 1678 s, shuffle 8.92 -> 5.51 GB, spill 4.68 -> 0.00 GB, read 5.00 -> 6.68 GB, longest task 37 -> 7 s, peak JVM execution memory of a task 1242 -> 612 MB; with hot keys, at 1 GB of input CPU 659 -> 401 s, shuffle 1.13 -> 0.77 GB, spill 0.64 -> 0.00 GB, read 0.83 -> 1.10 GB, longest task 35 -> 7 s, peak JVM execution memory of a task 942 -> 369 MB.

@@ -194,11 +194,9 @@ def product_report_from_lines(lines: DataFrame, products: DataFrame, as_of: dt.d
     else:
         per_key = aggregated_by_match(lines, products, "product_key", [
             *[f(c).alias(name) for name, (f, c) in measures.items()],
-            F.count_distinct("order_number").alias("total_orders"),
             F.sum("quantity").alias("total_quantity"),
-            F.count_distinct("customer_key").alias("total_customers"),
             F.avg(unit_price).cast(MONEY).alias("avg_selling_price"),
-        ])
+        ], distinct={"total_orders": "order_number", "total_customers": "customer_key"})
     groups = products.select(
         "product_key", "product_name", "category", "subcategory", F.col("cost").cast(MONEY).alias("cost"),
     ).groupBy(*PRODUCT_GROUP).agg(F.count(F.lit(1)).alias("_copies"))

@@ -94,10 +94,11 @@ def _stored_plans(monkeypatch):
     return plans
 
 
-def test_customers_are_counted_apart_from_their_sums(spark, monkeypatch):
+@pytest.mark.parametrize("report", [entity_reports.customer_report, entity_reports.product_report])
+def test_distinct_values_are_counted_apart_from_sums(spark, monkeypatch, report):
     """No line is repeated with all sums and columns for each of the distinct counts."""
     plans = _stored_plans(monkeypatch)
-    entity_reports.customer_report(fixture_star(spark), AS_OF)
+    report(fixture_star(spark), AS_OF)
     assert "Aggregate" in plans[0] and "Expand" not in plans[0]
 
 
