monthly_segment_snapshots: work out ages in compiled code, not in lists for each month

Symptom: Segments of 84 month ends took 1,176 task CPU seconds over 23 million lines (0.45 GB).
Evidence: 995 of them went into listing each customer's months four times. For every month a list of ages was built inside the row generator, which Spark interprets, though nearly all customers have one birthdate.
Fix: Each birthdate gives a row before months are listed, and age is a plain column after. Only customers with several birthdates have their ages compared.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1562 -> 913 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.89 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 518 -> 518 MB; at 6 GB of input CPU 7867 -> 3737 s, shuffle 13.74 -> 13.74 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 5.31 GB, longest task 192 -> 130 s, peak JVM execution memory of a task 763 -> 763 MB; with hot keys, at 1 GB of input CPU 1510 -> 859 s, shuffle 1.77 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.84 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 518 -> 518 MB.

@@ -242,16 +242,17 @@ def each_month_end(spans: DataFrame) -> DataFrame:
     return spans.withColumn("_month", months).withColumn("month_end", F.last_day("_month")).drop("_from", "_to", "_month")
 
 
-def _per_age(births: str, day: str) -> Column:
-    """``age`` on ``day`` and number of ``copies`` of a customer's rows, one struct for each distinct age.
+def _per_age(months: DataFrame, day: str) -> DataFrame:
+    """Add ``age`` on ``day`` and keep one row for each age that a customer's ``_births`` give, with sales for all its copies.
 
-    Nearly all customers have one birthdate, which needs no comparison.
+    ``months`` has a row for each ``birthdate``, with its number of ``copies``. Nearly all
+    customers have one birthdate: their ``_births`` are NULL and need no comparison.
     """
-    age = lambda birth: age_in_years(birth["birthdate"], F.col(day))
-    only = F.get(births, F.lit(0))
-    copies = lambda years: F.aggregate(F.filter(births, lambda b: age(b).eqNullSafe(years)), F.lit(0).cast("bigint"), lambda n, b: n + b["copies"])
-    several = F.transform(F.array_distinct(F.transform(births, age)), lambda years: F.struct(years.alias("age"), copies(years).alias("copies")))
-    return F.when(F.size(births) == 1, F.array(F.struct(age(only).alias("age"), only["copies"].alias("copies")))).otherwise(several)
+    same = F.filter("_births", lambda b: age_in_years(b["birthdate"], F.col(day)).eqNullSafe(F.col("age")))
+    first = F.col("_births").isNull() | F.get(same, F.lit(0))["birthdate"].eqNullSafe(F.col("birthdate"))
+    copies = F.when(F.col("_births").isNull(), F.col("copies")).otherwise(F.aggregate(same, F.lit(0).cast("bigint"), lambda n, b: n + b["copies"]))
+    aged = months.withColumn("age", age_in_years("birthdate", F.col(day))).where(first)
+    return aged.withColumn("total_sales", (F.col("total_sales") * copies.cast("decimal(20,0)")).cast(MONEY)).drop("_births", "birthdate", "copies")
 
 
 def monthly_customer_segments(star: SalesStar, first_month: dt.date | str,
@@ -281,8 +282,8 @@ def monthly_customer_segments(star: SalesStar, first_month: dt.date | str,
 
     def rows(spans: DataFrame) -> DataFrame:
         # Rows of one key whose birthdates give the same age on the day form one report group.
-        aged = each_month_end(spans).select("*", F.inline(_per_age("_births", "month_end"))).drop("_births")
-        return aged.withColumn("total_sales", (F.col("total_sales") * F.col("copies").cast("decimal(20,0)")).cast(MONEY)).drop("copies")
+        births = spans.select("*", F.inline("_births")).withColumn("_births", F.when(F.size("_births") > 1, F.col("_births")))
+        return _per_age(each_month_end(births), "month_end")
 
     tiles = {"value": "total_sales", "ties": CUSTOMER_GROUP, "k": 10, "day": "month_end"}
     ends = tile_ends(rows(known), **tiles)

@@ -11,7 +11,7 @@ from starlens import read_star
 from starlens.plans import entity_reports as er
 from starlens.plans import segments as sg
 from starlens.sources.star import SalesStar, dated_lines
-from tests.star_fixture import CUSTOMER_SCHEMA, FACT_SCHEMA, PRODUCT_SCHEMA
+from tests.star_fixture import CUSTOMER_SCHEMA, FACT_SCHEMA, PRODUCT_SCHEMA, fixture_star
 
 
 def test_monthly_snapshots_equal_independent_reports(spark, odd_dir):
@@ -131,3 +131,21 @@ def test_snapshots_move_counts_and_not_all_month_ends(spark, odd_dir):
     got = sg.monthly_segment_snapshots(read_star(spark, odd_dir), "2023-01-01", "2023-04-01")
     # Only the few totals of months and segments are dealt out and sorted.
     assert _moves_after_months_are_spread(got) == 2
+
+
+def test_only_customers_with_several_birthdates_have_ages_compared(spark):
+    """Months are listed without working out arrays of ages for each; comparing follows where it is needed."""
+    rows = sg.monthly_customer_segments(fixture_star(spark), "2023-01-01", "2023-04-01")
+    lists = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate" in line]
+    assert lists and not any("lambda" in line for line in lists)
+
+
+def test_equal_ages_of_a_customer_are_one_row(spark):
+    """Rows of one customer with other birthdates, repeated or none, count once for each age, with sales for every row."""
+    star, day = fixture_star(spark), dt.date(2023, 1, 31)
+    lines = star.sales.where("order_date IS NOT NULL").limit(1).withColumns({"customer_key": F.lit(1).cast("bigint"), "order_date": F.lit(day), "sales_amount": F.lit(10).cast("decimal(18,4)")})
+    births = [dt.date(1990, 1, 5), dt.date(1990, 1, 5), dt.date(1990, 1, 9), dt.date(1990, 2, 9), None]
+    people = spark.createDataFrame([(1, "C1", "A", "B", b) for b in births], "customer_key long, customer_number string, first_name string, last_name string, birthdate date")
+    rows = sg.monthly_customer_segments(type(star)(lines, people, star.products), day, "2023-02-28")
+    got = {(r.month_end.month, r.age, int(r.total_sales)) for r in rows.collect()}
+    assert got == {(1, 33, 30), (1, 32, 10), (1, None, 10), (2, 33, 40), (2, None, 10)} and rows.count() == 5
