monthly_segment_snapshots: find the rows near the end of a decile once

Symptom: After ages were made cheaper, four passes over all month ends still took most of the time.
Evidence: Two of them looked up the same few rows near the end of a decile, once to sample ranges and once to deal them out, 100 and 110 task CPU seconds over 23 million lines.
Fix: These rows are stored before they are ranked, so all month ends are gone through three times.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1562 -> 913 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.89 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 518 -> 518 MB; at 6 GB of input CPU 7867 -> 3737 s, shuffle 13.74 -> 13.74 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 5.31 GB, longest task 192 -> 130 s, peak JVM execution memory of a task 763 -> 763 MB; with hot keys, at 1 GB of input CPU 1510 -> 859 s, shuffle 1.77 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.84 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 518 -> 518 MB.

@@ -120,7 +120,7 @@ def tile_ends(df: DataFrame, value: str, ties: Sequence[str], k: int, day: str)
 
     Tiles follow ``value`` (descending, NULLs last) and then ``ties`` (NULLs first), as
     ``add_ntile`` gives them. Rows are only counted, by narrow ranges of values; just the
-    ranges that a tile ends in are ranked. ``df`` is read three times, so it should be cheap
+    ranges that a tile ends in are ranked. ``df`` is read twice, so it should be cheap
     to work out; days must be few enough to send k - 1 rows of each to every task.
     """
     ranged = df.select(day, value, *ties, _range_of(value).alias("_range"))
@@ -132,6 +132,7 @@ def tile_ends(df: DataFrame, value: str, ties: Sequence[str], k: int, day: str)
     here = F.filter(last, lambda rank: (rank > 0) & (rank <= F.col("_rows")))
     wanted = materialize(counts.select(F.col(day).alias("_day"), F.col("_range").alias("_in"), here.alias("_wanted")).where(F.size("_wanted") > 0))
     near = ranged.join(F.broadcast(wanted), F.col(day).eqNullSafe(F.col("_day")) & (F.col("_range") == F.col("_in"))).drop("_day", "_in")
+    near = materialize(near)  # ranking reads its rows twice, and these few take a pass over all of df
     order = [F.desc_nulls_last(value), *(F.asc_nulls_first(c) for c in ties)]
     ranked = rank_globally(near, order, partition_by=[day, "_range"], rank_col="_rank").where(F.array_contains("_wanted", F.col("_rank")))
     return materialize(ranked.groupBy(F.col(day).alias("_day")).agg(F.collect_list(_place(value, ties)).alias("_ends")))

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starlens.operators.merge import first_per_key
+from starlens.operators import ranking
 from starlens.operators.ranking import add_ntile, rank_globally, tile_by_ends, tile_ends, top_n_per_group
 
 
@@ -86,3 +87,12 @@ def test_tiles_from_their_ends_equal_tiles_from_ranks(spark):
     tiles = {"value": "value", "ties": ["one", "other"], "k": 10, "day": "day"}
     got = tile_by_ends(df, tile_ends(df, **tiles), **tiles, tile_col="tile")
     assert sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))
+
+
+def test_rows_near_the_end_of_a_tile_are_found_once(spark, monkeypatch):
+    """Ranking reads its rows twice, so they are stored before and not looked up again in all rows."""
+    plans, rank = [], ranking.rank_globally
+    monkeypatch.setattr(ranking, "rank_globally", lambda df, *a, **b: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or rank(df, *a, **b))
+    df = spark.range(50).selectExpr("'a' AS day", "CAST(id AS decimal(18,2)) AS value", "id AS one")
+    ends = tile_ends(df, "value", ["one"], 10, "day")
+    assert len(ends.first()["_ends"]) == 9 and len(plans) == 1 and "Join" not in plans[0]
